@@ -13,39 +13,32 @@ Solidity ABI encoding:
   which counts down for an empty range), with every offset and length checked
   against the data length before an array is built.
 
-Each layout also yields its misfit checks; the reason of a log is the first
-of BAD_HEX, TOPIC_COUNT, SHORT_DATA, BAD_OFFSET, BAD_PADDING, BAD_UTF8.
-Decoding runs inside whole-stage code generation, except for array bodies,
-whose lambdas Spark interprets.  No Python runs per log.
+The tree is compiled twice: once for values, once for faults.  A fault is
+the priority of the first misfit reason (see REASONS), combined with
+``least``, so each array body appears once in either expression.  Decoding
+runs inside whole-stage code generation, except for array bodies, whose
+lambdas Spark interprets.  No Python runs per log.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abiflow.functions import wideint
-from abiflow.functions.abi_types import AbiType, EventInput, arg_columns, parse_inputs
+from abiflow.functions.abi_types import AbiType, EventInput, _flat_components, arg_columns, parse_inputs, spark_type
 
 BIN = "__data_bin"
 DLEN = "__data_len"
+# Misfit reasons in priority order: the first that applies is reported.
 REASONS = ["BAD_HEX", "TOPIC_COUNT", "SHORT_DATA", "BAD_OFFSET", "BAD_PADDING", "BAD_UTF8"]
+_OFFSET, _PADDING, _UTF8 = 4, 5, 6
+_MAX_POS = 2**31 - 64  # byte positions beyond this cannot lie in a payload
 
 _Z = {n: "0" * n for n in range(0, 65)}
-_FALSE = F.lit(False)
-
-
-def _any(*flags: Column) -> Column:
-    flags = [f for f in flags if f is not None]
-    if not flags:
-        return _FALSE
-    acc = F.coalesce(flags[0], _FALSE)
-    for f in flags[1:]:
-        acc = acc | F.coalesce(f, _FALSE)
-    return acc
 
 
 def _dec(value: int) -> Column:
@@ -57,17 +50,25 @@ def _zeros(text: Column, n: int) -> Column:
     return F.lit(True) if n == 0 else (text == F.lit(_Z[n]))
 
 
+def _fault(bad: Column, rank: int) -> Column:
+    return F.when(F.coalesce(bad, F.lit(True)), F.lit(rank))
+
+
+def _least(*faults: Column | None) -> Column | None:
+    fs = [f for f in faults if f is not None]
+    if not fs:
+        return None
+    return fs[0] if len(fs) == 1 else F.least(*fs)
+
+
 @dataclass
 class Dec:
-    """A decoded value with its misfit flags (booleans, never null)."""
+    """A decoded node: its value (values mode) or fault rank (faults mode)."""
 
-    value: Column | None
-    bad_offset: Column = field(default_factory=lambda: _FALSE)
-    bad_padding: Column = field(default_factory=lambda: _FALSE)
-    bad_utf8: Column = field(default_factory=lambda: _FALSE)
+    value: Column | None = None
+    fault: Column | None = None
     children: list["Dec"] | None = None  # set for tuples
-    names: list[str] | None = None
-    wide: tuple[str, bool] | None = None  # (hex word, signed) awaiting text conversion
+    wide: tuple[Column, bool] | None = None  # (hex word, signed) for text conversion
 
 
 def with_data_columns(df: DataFrame) -> DataFrame:
@@ -79,25 +80,27 @@ def with_data_columns(df: DataFrame) -> DataFrame:
 
 
 def data_hex_ok() -> Column:
-    return F.coalesce(F.col("data").rlike("^0[xX]([0-9a-fA-F]{2})*$"), _FALSE)
+    return F.coalesce(F.col("data").rlike("^0[xX]([0-9a-fA-F]{2})*$"), F.lit(False))
 
 
 def topics_hex_ok() -> Column:
-    return F.coalesce(
-        F.forall("topics", lambda t: t.rlike("^0[xX][0-9a-fA-F]{64}$")), _FALSE
-    )
+    return F.coalesce(F.forall("topics", lambda t: t.rlike("^0[xX][0-9a-fA-F]{64}$")), F.lit(False))
 
 
 class _Compiler:
-    """Builds decode expressions for one event layout."""
+    """Builds the value or the fault expression of one event layout."""
 
-    def __init__(self) -> None:
+    def __init__(self, values: bool) -> None:
+        self.values = values
         self.bin = F.col(BIN)
         self.dlen = F.col(DLEN)
 
-    # -- words -------------------------------------------------------------
     def word(self, pos: Column) -> Column:
-        return F.lower(F.hex(F.substring(self.bin, pos + F.lit(1), F.lit(32))))
+        """The 32-byte word at byte `pos` as 64 lower-case hex digits (shorter
+        past the end; null for positions beyond any payload, such as
+        unchecked offsets near 2^56)."""
+        safe = F.when((pos >= F.lit(0)) & (pos < F.lit(_MAX_POS)), pos + F.lit(1)).cast("int")
+        return F.lower(F.hex(F.substring(self.bin, safe, F.lit(32))))
 
     @staticmethod
     def small(w: Column) -> tuple[Column, Column]:
@@ -105,71 +108,66 @@ class _Compiler:
         ok = _zeros(F.substring(w, 1, 50), 50)
         return ok, F.conv(F.substring(w, 51, 14), 16, 10).cast("long")
 
-    # -- static elementary values from a word --------------------------------
+    # -- static elementary values ------------------------------------------------
     def elementary(self, t: AbiType, w: Column, lam: bool) -> Dec:
+        if not self.values:
+            return Dec(fault=_fault(self.bad_padding(t, w), _PADDING))
+        d = Dec(value=self.value(t, w, lam))
+        if d.value is None:
+            d.wide = (w, t.kind == "int")
+        return d
+
+    @staticmethod
+    def bad_padding(t: AbiType, w: Column) -> Column:
         k = t.kind
         if k == "address":
-            return Dec(F.concat(F.lit("0x"), F.substring(w, 25, 40)),
-                       bad_padding=~_zeros(F.substring(w, 1, 24), 24))
+            return ~_zeros(F.substring(w, 1, 24), 24)
         if k == "bool":
-            return Dec(F.substring(w, 64, 1) == F.lit("1"),
-                       bad_padding=~(_zeros(F.substring(w, 1, 63), 63)
-                                     & F.substring(w, 64, 1).isin("0", "1")))
+            return ~(_zeros(F.substring(w, 1, 63), 63) & F.substring(w, 64, 1).isin("0", "1"))
         if k in ("bytesN", "function"):
             n = 24 if k == "function" else t.bits
-            return Dec(F.unhex(F.substring(w, 1, 2 * n)),
-                       bad_padding=~_zeros(F.substring(w, 2 * n + 1, 64 - 2 * n), 64 - 2 * n))
+            return ~_zeros(F.substring(w, 2 * n + 1, 64 - 2 * n), 64 - 2 * n)
+        pad = 64 - t.bits // 4
         if k in ("uint", "ufixed"):
-            pad = 64 - t.bits // 4
-            bad = ~_zeros(F.substring(w, 1, pad), pad)
-            return Dec(self.uint_value(t, w, lam), bad_padding=bad)
+            return ~_zeros(F.substring(w, 1, pad), pad)
         if k in ("int", "fixed"):
-            pad = 64 - t.bits // 4
-            if pad == 0:
-                bad = _FALSE
-            else:
-                bad = ~w.rlike(f"^(0{{{pad}}}[0-7]|f{{{pad}}}[89a-f])")
-            return Dec(self.int_value(t, w, lam), bad_padding=bad)
+            return F.lit(False) if pad == 0 else ~w.rlike(f"^(0{{{pad}}}[0-7]|f{{{pad}}}[89a-f])")
         raise ValueError(f"not an elementary type: {t.canonical}")
 
-    def uint_value(self, t: AbiType, w: Column, lam: bool) -> Column | None:
-        if t.kind == "ufixed":
-            return _fixed_text(wideint.integer_text_expr(w, False), t.scale)
-        if t.bits <= 56:
+    @staticmethod
+    def value(t: AbiType, w: Column, lam: bool) -> Column | None:
+        k = t.kind
+        if k == "address":
+            return F.concat(F.lit("0x"), F.substring(w, 25, 40))
+        if k == "bool":
+            return F.substring(w, 64, 1) == F.lit("1")
+        if k in ("bytesN", "function"):
+            n = 24 if k == "function" else t.bits
+            return F.unhex(F.substring(w, 1, 2 * n))
+        if k in ("ufixed", "fixed"):
+            return _fixed_text(wideint.integer_text_expr(w, k == "fixed"), t.scale)
+        signed = k == "int"
+        if t.bits <= 56 or (signed and t.bits <= 64):
+            if signed:
+                return F.conv(F.substring(w, 49, 16), 16, -10).cast("long")
             return F.conv(F.substring(w, 65 - t.bits // 4, t.bits // 4), 16, 10).cast("long")
-        if t.bits <= 120:
-            lo = F.conv(F.substring(w, 49, 16), 16, 10).cast("decimal(20,0)")
-            hi = F.conv(F.substring(w, 35, 14), 16, 10).cast("decimal(17,0)")
-            return (hi * _dec(1 << 64) + lo).cast("decimal(38,0)")
-        return wideint.integer_text_expr(w, False) if lam else None
-
-    def int_value(self, t: AbiType, w: Column, lam: bool) -> Column | None:
-        if t.kind == "fixed":
-            return _fixed_text(wideint.integer_text_expr(w, True), t.scale)
-        if t.bits <= 64:
-            return F.conv(F.substring(w, 49, 16), 16, -10).cast("long")
         if t.bits <= 120:
             lo = F.conv(F.substring(w, 49, 16), 16, 10).cast("decimal(20,0)")
             hi = F.conv(F.substring(w, 35, 14), 16, 10).cast("decimal(17,0)")
             u = (hi * _dec(1 << 64) + lo).cast("decimal(38,0)")
-            neg = wideint.negative_word(w)
-            return F.when(neg, (u - _dec(1 << 120)).cast("decimal(38,0)")).otherwise(u)
-        return wideint.integer_text_expr(w, True) if lam else None
-
-    def leaf_from_word(self, t: AbiType, w: Column, lam: bool) -> Dec:
-        d = self.elementary(t, w, lam)
-        if d.value is None:
-            d.wide = (w, t.kind == "int")
-        return d
+            if not signed:
+                return u
+            return F.when(wideint.negative_word(w), (u - _dec(1 << 120)).cast("decimal(38,0)")).otherwise(u)
+        return wideint.integer_text_expr(w, signed) if lam else None
 
-    # -- data section ----------------------------------------------------------
+    # -- data section ------------------------------------------------------------
     def decode(self, t: AbiType, pos: Column, base: Column, lam: bool) -> Dec:
         """Decode the value whose head is at byte `pos`; offsets count from `base`."""
         if t.dynamic:
             ok, off = self.small(self.word(pos))
-            start = base + off
-            d = self.tail(t, start, lam)
-            d.bad_offset = _any(~ok, d.bad_offset)
+            d = self.tail(t, base + off, lam)
+            if not self.values:
+                d.fault = _least(_fault(~ok, _OFFSET), d.fault)
             return d
         return self.inline(t, pos, lam)
 
@@ -177,13 +175,18 @@ class _Compiler:
         if t.kind == "tuple":
             return self.tuple_at(t, pos, pos, lam)
         if t.kind == "array":
-            hs = 32 * t.elem.head_words  # type: ignore[union-attr]
+            elem: AbiType = t.elem  # type: ignore[assignment]
+            hs = 32 * elem.head_words
             n = t.length or 0
             if n <= 32:
-                elems = [self.inline(t.elem, pos + F.lit(i * hs), True) for i in range(n)]  # type: ignore[arg-type]
-                return _array_of(elems, t.elem)  # type: ignore[arg-type]
-            return self.array_body(t.elem, pos, F.lit(n).cast("long"), F.lit(True))  # type: ignore[arg-type]
-        return self.leaf_from_word(t, self.word(pos), lam)
+                elems = [self.inline(elem, pos + F.lit(i * hs), True) for i in range(n)]
+                if self.values:
+                    if not elems:
+                        return Dec(value=F.array().cast(f"array<{_elem_sql(elem)}>"))
+                    return Dec(value=F.array(*[_value_of(e, elem) for e in elems]))
+                return Dec(fault=_least(*[e.fault for e in elems]))
+            return self.array_body(elem, pos, F.lit(n).cast("long"), F.lit(True))
+        return self.elementary(t, self.word(pos), lam)
 
     def tuple_at(self, t: AbiType, start: Column, base: Column, lam: bool) -> Dec:
         children = []
@@ -191,14 +194,8 @@ class _Compiler:
         for _, ct in t.components:
             children.append(self.decode(ct, start + F.lit(offset), base, lam))
             offset += 32 * ct.head_words
-        return Dec(
-            None,
-            bad_offset=_any(*[c.bad_offset for c in children]),
-            bad_padding=_any(*[c.bad_padding for c in children]),
-            bad_utf8=_any(*[c.bad_utf8 for c in children]),
-            children=children,
-            names=[n for n, _ in t.components],
-        )
+        fault = None if self.values else _least(*[c.fault for c in children])
+        return Dec(fault=fault, children=children)
 
     def tail(self, t: AbiType, start: Column, lam: bool) -> Dec:
         dlen = self.dlen
@@ -207,14 +204,13 @@ class _Compiler:
             padded = F.call_function("div", length + F.lit(31), F.lit(32)) * F.lit(32)
             fits = ok & (start + F.lit(32) + padded <= dlen)
             raw = F.when(fits, F.substring(self.bin, start + F.lit(33), length))
+            if self.values:
+                return Dec(value=raw if t.kind == "bytes" else raw.cast("string"))
             pad = F.when(fits, F.substring(self.bin, start + F.lit(33) + length, padded - length))
-            bad_pad = F.coalesce(~F.hex(pad).rlike("^0*$"), _FALSE)
-            if t.kind == "bytes":
-                return Dec(raw, bad_offset=~F.coalesce(fits, _FALSE), bad_padding=bad_pad)
-            text = raw.cast("string")
-            valid = F.coalesce(F.is_valid_utf8(text), F.lit(True))
-            return Dec(F.when(valid, text), bad_offset=~F.coalesce(fits, _FALSE),
-                       bad_padding=bad_pad, bad_utf8=~valid)
+            faults = [_fault(~fits, _OFFSET), F.when(~F.hex(pad).rlike("^0*$"), F.lit(_PADDING))]
+            if t.kind == "string":
+                faults.append(F.when(~F.is_valid_utf8(raw.cast("string")), F.lit(_UTF8)))
+            return Dec(fault=_least(*faults))
         if t.kind == "array":
             elem: AbiType = t.elem  # type: ignore[assignment]
             hs = 32 * elem.head_words if not elem.dynamic else 32
@@ -230,30 +226,26 @@ class _Compiler:
         if t.kind == "tuple":
             fits = start + F.lit(32 * sum(ct.head_words for _, ct in t.components)) <= dlen
             d = self.tuple_at(t, start, start, lam)
-            d.bad_offset = _any(~F.coalesce(fits, _FALSE), d.bad_offset)
+            if not self.values:
+                d.fault = _least(_fault(~fits, _OFFSET), d.fault)
             return d
         raise ValueError(f"not a dynamic type: {t.canonical}")
 
     def array_body(self, elem: AbiType, body: Column, n: Column, fits: Column) -> Dec:
         hs = 32 * elem.head_words if not elem.dynamic else 32
-        count = F.when(F.coalesce(fits, _FALSE), n).otherwise(F.lit(0).cast("long")).cast("int")
-
-        def one(_x: Column, i: Column) -> Column:
-            d = self.decode(elem, body + i.cast("long") * F.lit(hs), body, True)
-            return F.struct(
-                _value_of(d, elem).alias("v"),
-                d.bad_offset.alias("o"),
-                d.bad_padding.alias("p"),
-                d.bad_utf8.alias("u"),
-            )
-
-        items = F.transform(F.array_repeat(F.lit(0), count), one)
-        return Dec(
-            F.transform(items, lambda s: s["v"]),
-            bad_offset=_any(~F.coalesce(fits, _FALSE), F.exists(items, lambda s: s["o"])),
-            bad_padding=F.exists(items, lambda s: s["p"]),
-            bad_utf8=F.exists(items, lambda s: s["u"]),
-        )
+        count = F.when(F.coalesce(fits, F.lit(False)), n).otherwise(F.lit(0).cast("long")).cast("int")
+        seq = F.array_repeat(F.lit(0), count)
+
+        def at(i: Column) -> Dec:
+            return self.decode(elem, body + i.cast("long") * F.lit(hs), body, True)
+
+        if self.values:
+            return Dec(value=F.transform(seq, lambda _x, i: _value_of(at(i), elem)))
+        inner = at(F.lit(0)).fault is not None
+        if not inner:
+            return Dec(fault=_fault(~fits, _OFFSET))
+        worst = F.array_min(F.transform(seq, lambda _x, i: at(i).fault))
+        return Dec(fault=_least(_fault(~fits, _OFFSET), worst))
 
 
 def _fixed_text(int_text: Column, scale: int) -> Column:
@@ -261,8 +253,7 @@ def _fixed_text(int_text: Column, scale: int) -> Column:
     if scale == 0:
         return int_text
     neg = int_text.startswith("-")
-    digits = F.regexp_replace(int_text, "^-", "")
-    padded = F.lpad(digits, scale + 1, "0")
+    padded = F.lpad(F.regexp_replace(int_text, "^-", ""), scale + 1, "0")
     n = F.length(padded)
     whole = F.substring(padded, F.lit(1), n - F.lit(scale))
     frac = F.regexp_replace(F.substring(padded, n - F.lit(scale - 1), F.lit(scale)), "0+$", "")
@@ -271,14 +262,11 @@ def _fixed_text(int_text: Column, scale: int) -> Column:
 
 
 def _value_of(d: Dec, t: AbiType) -> Column:
-    """The Spark value of a decoded node: tuples become structs of their leaves."""
+    """Spark value of a decoded node: a tuple becomes a struct of its leaves."""
     if d.children is None:
         return d.value  # type: ignore[return-value]
-    leaves = _flat_leaves(d, t)
-    from abiflow.functions.abi_types import _flat_components
-
     names = [n for n, _ in _flat_components(t)]
-    return F.struct(*[c.alias(n) for c, n in zip(leaves, names)])
+    return F.struct(*[c.alias(n) for c, n in zip(_flat_leaves(d, t), names)])
 
 
 def _flat_leaves(d: Dec, t: AbiType) -> list[Column]:
@@ -291,22 +279,8 @@ def _flat_leaves(d: Dec, t: AbiType) -> list[Column]:
     return out
 
 
-def _array_of(elems: list[Dec], elem: AbiType) -> Dec:
-    if not elems:
-        return Dec(F.array().cast(f"array<{_elem_sql(elem)}>"))
-    return Dec(
-        F.array(*[_value_of(e, elem) for e in elems]),
-        bad_offset=_any(*[e.bad_offset for e in elems]),
-        bad_padding=_any(*[e.bad_padding for e in elems]),
-        bad_utf8=_any(*[e.bad_utf8 for e in elems]),
-    )
-
-
 def _elem_sql(t: AbiType) -> str:
-    from abiflow.functions.abi_types import spark_type
-
-    s = spark_type(t)
-    return "binary" if t.kind in ("bytesN", "bytes", "function") else s
+    return "binary" if t.kind in ("bytesN", "bytes", "function") else spark_type(t)
 
 
 # ------------------------------------------------------------------ layouts
@@ -314,65 +288,64 @@ def _elem_sql(t: AbiType) -> str:
 
 @dataclass
 class LayoutPlan:
-    """Decode expressions and checks of one layout."""
+    """Decode expressions and misfit checks of one layout."""
 
     inputs: list[EventInput]
     columns: list[tuple[str, Dec]]  # flat argument columns in table order
     n_indexed: int
     head_bytes: int
-    flags: tuple[Column, Column, Column]
+    fault: Column | None
 
     def reason(self) -> Column:
         """First misfit reason of a prepared log, or null when it fits."""
-        bad_offset, bad_padding, bad_utf8 = self.flags
-        return (
-            F.when(~(data_hex_ok() & topics_hex_ok()), F.lit("BAD_HEX"))
-            .when(F.size("topics") != F.lit(1 + self.n_indexed), F.lit("TOPIC_COUNT"))
-            .when(F.col(DLEN) < F.lit(self.head_bytes), F.lit("SHORT_DATA"))
-            .when(bad_offset, F.lit("BAD_OFFSET"))
-            .when(bad_padding, F.lit("BAD_PADDING"))
-            .when(bad_utf8, F.lit("BAD_UTF8"))
+        rank = _least(
+            F.when(~(data_hex_ok() & topics_hex_ok()), F.lit(1)),
+            F.when(F.size("topics") != F.lit(1 + self.n_indexed), F.lit(2)),
+            F.when(F.coalesce(F.col(DLEN) < F.lit(self.head_bytes), F.lit(True)), F.lit(3)),
+            self.fault,
         )
+        names = F.array(*[F.lit(r) for r in REASONS])
+        return F.get(names, rank - F.lit(1))
 
 
-def compile_layout(inputs_json: str | list) -> LayoutPlan:
-    inputs = parse_inputs(inputs_json)
-    comp = _Compiler()
-    indexed = [i for i in inputs if i.indexed]
-    data_inputs = [i for i in inputs if not i.indexed]
+def _walk(inputs: list[EventInput], comp: _Compiler) -> tuple[dict[int, Dec], int]:
     by_position: dict[int, Dec] = {}
-    flags: list[Dec] = []
-    for j, inp in enumerate(indexed):
-        w = F.substring(F.lower(F.get(F.col("topics"), j + 1)), 3, 64)
+    j = 0
+    for inp in inputs:
+        if not inp.indexed:
+            continue
+        j += 1
+        w = F.substring(F.lower(F.get(F.col("topics"), j)), 3, 64)
         if inp.type.kind in ("string", "bytes", "array", "tuple"):
-            d = Dec(F.unhex(w))
+            by_position[inp.position] = Dec(value=F.unhex(w)) if comp.values else Dec()
         else:
-            d = comp.leaf_from_word(inp.type, w, False)
-        by_position[inp.position] = d
-        flags.append(d)
+            by_position[inp.position] = comp.elementary(inp.type, w, False)
     offset = 0
     zero = F.lit(0).cast("long")
-    for inp in data_inputs:
-        d = comp.decode(inp.type, F.lit(offset).cast("long"), zero, False)
-        by_position[inp.position] = d
-        flags.append(d)
+    for inp in inputs:
+        if inp.indexed:
+            continue
+        by_position[inp.position] = comp.decode(inp.type, F.lit(offset).cast("long"), zero, False)
         offset += 32 * inp.type.head_words
+    return by_position, offset
+
+
+def compile_layout(inputs_json: str | list) -> LayoutPlan:
+    inputs = parse_inputs(inputs_json)
+    values, head = _walk(inputs, _Compiler(values=True))
+    faults, _ = _walk(inputs, _Compiler(values=False))
     columns = []
     for name, leaf in arg_columns(inputs):
-        d = by_position[leaf.path[0]]
+        d = values[leaf.path[0]]
         for k in leaf.path[1:]:
             d = d.children[k]  # type: ignore[index]
         columns.append((name, d))
     return LayoutPlan(
         inputs=inputs,
         columns=columns,
-        n_indexed=len(indexed),
-        head_bytes=offset,
-        flags=(
-            _any(*[d.bad_offset for d in flags]),
-            _any(*[d.bad_padding for d in flags]),
-            _any(*[d.bad_utf8 for d in flags]),
-        ),
+        n_indexed=sum(1 for i in inputs if i.indexed),
+        head_bytes=head,
+        fault=_least(*[d.fault for d in faults.values()]),
     )
 
 
@@ -380,17 +353,15 @@ def decode_columns(df: DataFrame, plan: LayoutPlan, keep: list[str]) -> DataFram
     """Project prepared logs of one layout onto its argument columns.
 
     `keep` are input columns carried through (envelope, context).  Wide
-    integers arrive as exact base-10 text; bytes stay binary (see
-    ``hex_columns``) and addresses lower case.
+    integers arrive as exact base-10 text; bytes stay binary and addresses
+    lower case.
     """
     tmp = {}
     conversions = {}
-    for k, (name, d) in enumerate(plan.columns):
+    for k, (_, d) in enumerate(plan.columns):
         if d.wide is not None:
             tmp[f"__arg{k}"] = d.wide[0]
             conversions[f"__arg{k}"] = (F.col(f"__arg{k}"), d.wide[1])
-        elif d.children is not None:
-            raise ValueError("tuple columns are flattened before projection")
         else:
             tmp[f"__arg{k}"] = d.value
     out = df.select(*[F.col(c) for c in keep], *[v.alias(n) for n, v in tmp.items()])

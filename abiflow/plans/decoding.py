@@ -86,15 +86,21 @@ def envelope(msg_sender: bool = True) -> list[Column]:
     return cols
 
 
-def decode_layout(prepared: DataFrame, plan: dec.LayoutPlan, checksum: bool = True) -> DataFrame:
+def decode_layout(
+    prepared: DataFrame, plan: dec.LayoutPlan, checksum: bool = True, extra: list[str] | None = None
+) -> DataFrame:
     """Event table rows of one layout: flat arguments, envelope and context.
 
     Expects prepared rows of that layout without a reject reason.  Address
     arguments are written in EIP-55 case unless checksum=False (address
-    arrays stay lower case); bytes stay binary (see hex_columns).
+    arrays stay lower case); bytes stay binary (see hex_columns).  `extra`
+    columns are carried after the context.
     """
-    src = prepared.select(dec.BIN, dec.DLEN, "topics", *envelope("msg_sender" in prepared.columns))
-    out = dec.decode_columns(src, plan, ENVELOPE_COLUMNS + CONTEXT_COLUMNS)
+    extra = extra or []
+    src = prepared.select(
+        dec.BIN, dec.DLEN, "topics", *envelope("msg_sender" in prepared.columns), *extra
+    )
+    out = dec.decode_columns(src, plan, ENVELOPE_COLUMNS + CONTEXT_COLUMNS + extra)
     if checksum:
         addr_cols = [n for n, leaf in arg_columns(plan.inputs) if leaf.type.kind == "address"]
         if addr_cols:

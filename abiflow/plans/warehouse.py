@@ -88,17 +88,23 @@ class Warehouse:
     def logs_with_sender(self) -> DataFrame:
         return lg.with_sender(self.logs, self.transactions)
 
-    def labelled(self, with_sender: bool = False) -> DataFrame:
-        src = self.logs_with_sender if with_sender else self.logs
+    def labelled(self, with_sender: bool = False, logs: DataFrame | None = None) -> DataFrame:
+        """Logs labelled per contract; `logs` (for instance a stream) replaces chain_logs."""
+        if logs is None:
+            src = self.logs_with_sender if with_sender else self.logs
+        else:
+            src = lg.normalize_hex(logs)
+            if with_sender:
+                src = lg.with_sender(src, self.transactions)
         return labels.label_by_contract(src, self.contract_catalog)
 
     @cached_property
     def plans(self) -> dict:
         return decoding.layout_plans(self.contract_catalog)
 
-    def checked(self, with_sender: bool = False, where=None) -> DataFrame:
+    def checked(self, with_sender: bool = False, where=None, logs: DataFrame | None = None) -> DataFrame:
         """Known labelled logs with payload bytes and their reject reason."""
-        lab = self.labelled(with_sender)
+        lab = self.labelled(with_sender, logs)
         if where is not None:
             lab = lab.where(where)
         return decoding.with_reject_reason(decoding.prepare(lab), self.plans)
@@ -117,6 +123,7 @@ class Warehouse:
         mask: str | None = None,
         with_sender: bool = True,
         checksum: bool = True,
+        logs: DataFrame | None = None,
     ) -> DataFrame | None:
         """Decoded, fitting logs of every layout of one signature (positional
         columns a0..an, then envelope and context), or None when no watched
@@ -125,7 +132,7 @@ class Warehouse:
         if not layouts:
             return None
         chosen = {k: self.plans[k] for k in layouts}
-        lab = self.labelled(with_sender).where(F.col("layout").isin(layouts))
+        lab = self.labelled(with_sender, logs).where(F.col("layout").isin(layouts))
         prepared = decoding.with_reject_reason(decoding.prepare(lab), chosen).where(
             F.col("reason").isNull()
         )
