@@ -260,3 +260,106 @@ def with_difference(
     text = _strip_zeros(F.concat(*parts))
     df = df.withColumn(out, F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), text))
     return df.drop(*[c for c in df.columns if c.startswith(f"__d{tag}")])
+
+
+# ---------------------------------------------------------------- SQL text forms
+#
+# The same conversions written as Spark SQL text, so that a whole conversion is
+# one expression handed to the JVM at once rather than hundreds of Column calls.
+
+
+def _piece_sql(h: str, p: int) -> str:
+    text = f"substring({h}, {64 - 16 * (p + 1) + 1}, 16)"
+    return f"CASE WHEN {text} = '{_ZERO16}' THEN CAST(0 AS BIGINT) ELSE CAST(conv({text}, 16, -10) AS BIGINT) END"
+
+
+def _split_sql(piece: str, half: int) -> str:
+    return f"({piece} & 4294967295)" if half == 0 else f"shiftrightunsigned({piece}, 32)"
+
+
+def _neg_sql(h: str) -> str:
+    return f"(substring({h}, 1, 1) IN ('8','9','a','b','c','d','e','f'))"
+
+
+def with_integer_text_sql(df: DataFrame, specs: dict[str, tuple[str, bool]]) -> DataFrame:
+    """with_integer_text for SQL word expressions: one projection per step."""
+    if not specs:
+        return df
+    tag = uuid.uuid4().hex[:6]
+    names = list(specs)
+    step = {}
+    for i, name in enumerate(names):
+        h, signed = specs[name]
+        if signed:
+            step[f"__w{tag}n{i}"] = F.expr(_neg_sql(h))
+            step[f"__w{tag}h{i}"] = F.expr(
+                f"CASE WHEN {_neg_sql(h)} THEN translate({h}, '0123456789abcdef', 'fedcba9876543210') ELSE {h} END"
+            )
+        else:
+            step[f"__w{tag}n{i}"] = F.lit(False)
+            step[f"__w{tag}h{i}"] = F.expr(h)
+    df = df.withColumns(step)
+    df = df.withColumns(
+        {f"__w{tag}p{i}_{p}": F.expr(_piece_sql(f"`__w{tag}h{i}`", p)) for i in range(len(names)) for p in range(4)}
+    )
+    df = df.withColumns(
+        {
+            f"__w{tag}l{i}_{j}": F.expr(_split_sql(f"`__w{tag}p{i}_{j // 2}`", j % 2))
+            for i in range(len(names))
+            for j in range(_LIMBS)
+        }
+    )
+    raw = {}
+    for i in range(len(names)):
+        for k in range(DIGITS):
+            terms = [f"`__w{tag}l{i}_{j}` * {_WEIGHTS[j][k]}" for j in range(_LIMBS) if _WEIGHTS[j][k]]
+            if k == 0:
+                terms.append(f"CASE WHEN `__w{tag}n{i}` THEN 1 ELSE 0 END")
+            raw[f"__w{tag}s{i}_{k}"] = F.expr(" + ".join(terms) if terms else "CAST(0 AS BIGINT)")
+    df = df.withColumns(raw)
+    for k in range(DIGITS):
+        cols = {}
+        for i in range(len(names)):
+            s = f"`__w{tag}s{i}_{k}`"
+            if k > 0:
+                s += f" + (`__w{tag}t{i}_{k - 1}` div {BASE})"
+            cols[f"__w{tag}t{i}_{k}"] = F.expr(s)
+        df = df.withColumns(cols)
+    out = {}
+    for i, name in enumerate(names):
+        digits = ", ".join(
+            f"lpad(CAST(pmod(`__w{tag}t{i}_{k}`, {BASE}) AS STRING), {WIDTH}, '0')" for k in reversed(range(DIGITS))
+        )
+        sign = f"CASE WHEN `__w{tag}n{i}` THEN '-' ELSE '' END"
+        out[name] = F.expr(
+            f"CASE WHEN `__w{tag}h{i}` IS NULL THEN NULL ELSE concat({sign}, regexp_replace(concat({digits}), '^0+(?!$)', '')) END"
+        )
+    df = df.withColumns(out)
+    return df.drop(*[c for c in df.columns if c.startswith(f"__w{tag}")])
+
+
+def integer_text_sql(hex64: str, signed: bool) -> str:
+    """Compact (interpreted) SQL form of the hex-to-text conversion, for lambdas."""
+    weights = "array(" + ", ".join(
+        "array(" + ", ".join(f"CAST({w} AS BIGINT)" for w in row) + ")" for row in _WEIGHTS
+    ) + ")"
+    if signed:
+        prep = f"named_struct('n', {_neg_sql('hw')}, 'h', CASE WHEN {_neg_sql('hw')} THEN translate(hw, '0123456789abcdef', 'fedcba9876543210') ELSE hw END)"
+    else:
+        prep = "named_struct('n', false, 'h', hw)"
+    limbs = "array(" + ", ".join(_split_sql(_piece_sql("hp.h", j // 2), j % 2) for j in range(_LIMBS)) + ")"
+    fold = (
+        f"aggregate(sequence(0, {DIGITS - 1}), named_struct('c', CAST(0 AS BIGINT), 'ds', CAST(array() AS ARRAY<BIGINT>)), "
+        f"(acc, k) -> transform(array(aggregate(sequence(0, {_LIMBS - 1}), CAST(0 AS BIGINT), "
+        f"(a, j) -> a + hl[j] * {weights}[j][k]) + acc.c + CASE WHEN k = 0 AND hp.n THEN 1 ELSE 0 END), "
+        f"t -> named_struct('c', t div {BASE}, 'ds', concat(acc.ds, array(pmod(t, {BASE})))))[0])"
+    )
+    text = (
+        f"concat(CASE WHEN hp.n THEN '-' ELSE '' END, regexp_replace(array_join(transform(reverse({fold}.ds), "
+        f"d -> lpad(CAST(d AS STRING), {WIDTH}, '0')), ''), '^0+(?!$)', ''))"
+    )
+    body = f"transform(array({limbs}), hl -> {text})[0]"
+    return (
+        f"CASE WHEN {hex64} IS NULL THEN NULL ELSE "
+        f"transform(array({hex64}), hw -> transform(array({prep}), hp -> {body})[0])[0] END"
+    )

@@ -1,8 +1,8 @@
-"""Event payload decoding compiled to native Spark expressions.
+"""Event payload decoding compiled to native Spark SQL expressions.
 
 For each event layout (signature plus which inputs are indexed) the driver
-walks the ABI type tree once and builds Column expressions that follow the
-Solidity ABI encoding:
+walks the ABI type tree once and writes Spark SQL expressions that follow
+the Solidity ABI encoding:
 
 * indexed inputs come from topics[1..]; dynamic or composite indexed values
   are only their 32-byte hash;
@@ -13,19 +13,22 @@ Solidity ABI encoding:
   which counts down for an empty range), with every offset and length checked
   against the data length before an array is built.
 
-The tree is compiled twice: once for values, once for faults.  A fault is
-the priority of the first misfit reason (see REASONS), combined with
-``least``, so each array body appears once in either expression.  Decoding
-runs inside whole-stage code generation, except for array bodies, whose
-lambdas Spark interprets.  No Python runs per log.
+Each head word and each dynamic start is computed once: at the top level as
+a column of a preceding projection (so the whole stage stays in generated
+code), inside array bodies through a one-element ``transform`` binding.  The
+tree is compiled twice, for values and for faults; a fault is the priority
+of the first misfit reason (see REASONS), combined with ``least``.  No
+Python runs per log.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from decimal import Decimal
+import itertools
+import re
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abiflow.functions import wideint
@@ -37,250 +40,317 @@ DLEN = "__data_len"
 REASONS = ["BAD_HEX", "TOPIC_COUNT", "SHORT_DATA", "BAD_OFFSET", "BAD_PADDING", "BAD_UTF8"]
 _OFFSET, _PADDING, _UTF8 = 4, 5, 6
 _MAX_POS = 2**31 - 64  # byte positions beyond this cannot lie in a payload
+_DATA_HEX = "^0[xX]([0-9a-fA-F]{2})*$"
+_TOPIC_HEX = "^0[xX][0-9a-fA-F]{64}$"
+_BOUND = re.compile(r"`(__[vf][0-9]+_[0-9]+)`")
 
-_Z = {n: "0" * n for n in range(0, 65)}
 
+def _str(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def _dec(value: int) -> Column:
-    """An exact decimal literal (py4j cannot pass integers beyond 64 bits)."""
-    return F.lit(Decimal(value)).cast(f"decimal({len(str(value))},0)")
 
+def _zeros(text: str, n: int) -> str:
+    return "true" if n == 0 else f"({text} = '{'0' * n}')"
 
-def _zeros(text: Column, n: int) -> Column:
-    return F.lit(True) if n == 0 else (text == F.lit(_Z[n]))
 
+def _least(*faults: str | None) -> str | None:
+    fs = [f for f in faults if f]
+    if not fs:
+        return None
+    return fs[0] if len(fs) == 1 else "least(" + ", ".join(fs) + ")"
 
-def _fault(bad: Column, rank: int) -> Column:
-    return F.when(F.coalesce(bad, F.lit(True)), F.lit(rank))
 
+def _when(cond: str, rank: int) -> str:
+    return f"CASE WHEN coalesce({cond}, true) THEN {rank} END"
+
+
+def _dec(value: int) -> str:
+    return f"CAST('{value}' AS DECIMAL({len(str(value))},0))"
 
-def _least(*faults: Column | None) -> Column | None:
-    fs = [f for f in faults if f is not None]
-    if not fs:
-        return None
-    return fs[0] if len(fs) == 1 else F.least(*fs)
+
+def with_data_columns(df: DataFrame) -> DataFrame:
+    """Add the payload as bytes and its length; null bytes when data is not hex."""
+    return df.withColumns(
+        {BIN: F.expr(f"CASE WHEN data RLIKE '{_DATA_HEX}' THEN unhex(substring(data, 3)) END")}
+    ).withColumn(DLEN, F.expr(f"CAST(octet_length({BIN}) AS BIGINT)"))
 
 
 @dataclass
-class Dec:
+class Node:
     """A decoded node: its value (values mode) or fault rank (faults mode)."""
 
-    value: Column | None = None
-    fault: Column | None = None
-    children: list["Dec"] | None = None  # set for tuples
-    wide: tuple[Column, bool] | None = None  # (hex word, signed) for text conversion
+    value: str | None = None
+    fault: str | None = None
+    children: list["Node"] | None = None  # tuples
+    wide: tuple[str, bool] | None = None  # (hex word, signed) for text conversion
 
 
-def with_data_columns(df: DataFrame) -> DataFrame:
-    """Add the payload as bytes and its length; null bytes when data is not hex."""
-    ok = F.col("data").rlike("^0[xX]([0-9a-fA-F]{2})*$")
-    return df.withColumn(BIN, F.when(ok, F.unhex(F.substring("data", 3, 1 << 30)))).withColumn(
-        DLEN, F.octet_length(F.col(BIN)).cast("long")
+@dataclass
+class _Ctx:
+    values: bool
+    guard: str
+    prefix: str
+    pre: list[tuple[str, str]] = field(default_factory=list)
+    counter: itertools.count = field(default_factory=itertools.count)
+
+    def let(self, sql: str, body: Callable[[str], str | None], depth: int) -> str | None:
+        """Evaluate `sql` once and pass its name to `body`."""
+        if depth == 0:
+            name = f"{self.prefix}{next(self.counter)}"
+            self.pre.append((name, f"CASE WHEN {self.guard} THEN {sql} END"))
+            return body(f"`{name}`")
+        var = f"lv{next(self.counter)}"
+        inner = body(var)
+        if inner is None:
+            return None
+        return f"transform(array({sql}), {var} -> {inner})[0]"
+
+
+def _word(pos: str) -> str:
+    return (
+        f"lower(hex(substring({BIN}, CASE WHEN {pos} >= 0 AND {pos} < {_MAX_POS} "
+        f"THEN CAST({pos} + 1 AS INT) END, 32)))"
     )
 
 
-def data_hex_ok() -> Column:
-    return F.coalesce(F.col("data").rlike("^0[xX]([0-9a-fA-F]{2})*$"), F.lit(False))
+def _small_ok(w: str) -> str:
+    return _zeros(f"substring({w}, 1, 50)", 50)
 
 
-def topics_hex_ok() -> Column:
-    return F.coalesce(F.forall("topics", lambda t: t.rlike("^0[xX][0-9a-fA-F]{64}$")), F.lit(False))
+def _small(w: str) -> str:
+    return f"CAST(conv(substring({w}, 51, 14), 16, 10) AS BIGINT)"
 
 
 class _Compiler:
-    """Builds the value or the fault expression of one event layout."""
-
-    def __init__(self, values: bool) -> None:
-        self.values = values
-        self.bin = F.col(BIN)
-        self.dlen = F.col(DLEN)
-
-    def word(self, pos: Column) -> Column:
-        """The 32-byte word at byte `pos` as 64 lower-case hex digits (shorter
-        past the end; null for positions beyond any payload, such as
-        unchecked offsets near 2^56)."""
-        safe = F.when((pos >= F.lit(0)) & (pos < F.lit(_MAX_POS)), pos + F.lit(1)).cast("int")
-        return F.lower(F.hex(F.substring(self.bin, safe, F.lit(32))))
-
-    @staticmethod
-    def small(w: Column) -> tuple[Column, Column]:
-        """(fits in 56 bits, value) of an offset or length word."""
-        ok = _zeros(F.substring(w, 1, 50), 50)
-        return ok, F.conv(F.substring(w, 51, 14), 16, 10).cast("long")
-
-    # -- static elementary values ------------------------------------------------
-    def elementary(self, t: AbiType, w: Column, lam: bool) -> Dec:
+    def __init__(self, ctx: _Ctx) -> None:
+        self.ctx = ctx
+        self.values = ctx.values
+
+    # -- elementary -------------------------------------------------------------
+    def leaf(self, t: AbiType, w: str, depth: int) -> Node:
         if not self.values:
-            return Dec(fault=_fault(self.bad_padding(t, w), _PADDING))
-        d = Dec(value=self.value(t, w, lam))
-        if d.value is None:
-            d.wide = (w, t.kind == "int")
-        return d
-
-    @staticmethod
-    def bad_padding(t: AbiType, w: Column) -> Column:
-        k = t.kind
-        if k == "address":
-            return ~_zeros(F.substring(w, 1, 24), 24)
-        if k == "bool":
-            return ~(_zeros(F.substring(w, 1, 63), 63) & F.substring(w, 64, 1).isin("0", "1"))
-        if k in ("bytesN", "function"):
-            n = 24 if k == "function" else t.bits
-            return ~_zeros(F.substring(w, 2 * n + 1, 64 - 2 * n), 64 - 2 * n)
-        pad = 64 - t.bits // 4
-        if k in ("uint", "ufixed"):
-            return ~_zeros(F.substring(w, 1, pad), pad)
-        if k in ("int", "fixed"):
-            return F.lit(False) if pad == 0 else ~w.rlike(f"^(0{{{pad}}}[0-7]|f{{{pad}}}[89a-f])")
-        raise ValueError(f"not an elementary type: {t.canonical}")
-
-    @staticmethod
-    def value(t: AbiType, w: Column, lam: bool) -> Column | None:
-        k = t.kind
-        if k == "address":
-            return F.concat(F.lit("0x"), F.substring(w, 25, 40))
-        if k == "bool":
-            return F.substring(w, 64, 1) == F.lit("1")
-        if k in ("bytesN", "function"):
-            n = 24 if k == "function" else t.bits
-            return F.unhex(F.substring(w, 1, 2 * n))
-        if k in ("ufixed", "fixed"):
-            return _fixed_text(wideint.integer_text_expr(w, k == "fixed"), t.scale)
-        signed = k == "int"
-        if t.bits <= 56 or (signed and t.bits <= 64):
-            if signed:
-                return F.conv(F.substring(w, 49, 16), 16, -10).cast("long")
-            return F.conv(F.substring(w, 65 - t.bits // 4, t.bits // 4), 16, 10).cast("long")
-        if t.bits <= 120:
-            lo = F.conv(F.substring(w, 49, 16), 16, 10).cast("decimal(20,0)")
-            hi = F.conv(F.substring(w, 35, 14), 16, 10).cast("decimal(17,0)")
-            u = (hi * _dec(1 << 64) + lo).cast("decimal(38,0)")
-            if not signed:
-                return u
-            return F.when(wideint.negative_word(w), (u - _dec(1 << 120)).cast("decimal(38,0)")).otherwise(u)
-        return wideint.integer_text_expr(w, signed) if lam else None
-
-    # -- data section ------------------------------------------------------------
-    def decode(self, t: AbiType, pos: Column, base: Column, lam: bool) -> Dec:
-        """Decode the value whose head is at byte `pos`; offsets count from `base`."""
-        if t.dynamic:
-            ok, off = self.small(self.word(pos))
-            d = self.tail(t, base + off, lam)
-            if not self.values:
-                d.fault = _least(_fault(~ok, _OFFSET), d.fault)
-            return d
-        return self.inline(t, pos, lam)
+            return Node(fault=_when(_bad_padding(t, w), _PADDING))
+        v = _value(t, w, depth > 0)
+        if v is None:
+            return Node(wide=(w, t.kind == "int"))
+        return Node(value=v)
+
+    def leaf_at(self, t: AbiType, pos: str, depth: int) -> Node:
+        holder: dict[str, Node] = {}
+
+        def body(w: str) -> str | None:
+            n = self.leaf(t, w, depth)
+            holder["n"] = n
+            return n.fault if not self.values else n.value
+
+        out = self.ctx.let(_word(pos), body, depth)
+        n = holder["n"]
+        if n.wide is not None:
+            return n  # top level only: the word is already a bound column
+        return Node(value=out) if self.values else Node(fault=out)
+
+    # -- data section -------------------------------------------------------------
+    def decode(self, t: AbiType, pos: str, base: str, depth: int) -> Node:
+        if not t.dynamic:
+            return self.inline(t, pos, depth)
+        holder: dict[str, Node] = {}
+
+        def with_word(w: str) -> str | None:
+            def with_start(start: str) -> str | None:
+                n = self.tail(t, start, depth)
+                holder["n"] = n
+                return n.fault if not self.values else n.value
 
-    def inline(self, t: AbiType, pos: Column, lam: bool) -> Dec:
+            if not self.values:
+                inner = self.ctx.let(f"{base} + {_small(w)}", with_start, depth)
+                return _least(_when(f"NOT {_small_ok(w)}", _OFFSET), inner)
+            return self.ctx.let(f"{base} + {_small(w)}", with_start, depth)
+
+        if t.kind == "tuple" and self.values:
+            # a dynamic tuple's leaves are separate columns: bind its start once
+            w_name = self._bind_word(pos, depth)
+            start = self._bind(f"{base} + {_small(w_name)}", depth)
+            return self.tail(t, start, depth)
+        out = self.ctx.let(_word(pos), with_word, depth)
+        return Node(value=out) if self.values else Node(fault=out)
+
+    def _bind(self, sql: str, depth: int) -> str:
+        if depth > 0:
+            return f"({sql})"
+        got: dict[str, str] = {}
+        self.ctx.let(sql, lambda name: got.setdefault("n", name), 0)
+        return got["n"]
+
+    def _bind_word(self, pos: str, depth: int) -> str:
+        return self._bind(_word(pos), depth)
+
+    def inline(self, t: AbiType, pos: str, depth: int) -> Node:
         if t.kind == "tuple":
-            return self.tuple_at(t, pos, pos, lam)
+            return self.tuple_at(t, pos, pos, depth)
         if t.kind == "array":
             elem: AbiType = t.elem  # type: ignore[assignment]
             hs = 32 * elem.head_words
             n = t.length or 0
             if n <= 32:
-                elems = [self.inline(elem, pos + F.lit(i * hs), True) for i in range(n)]
+                elems = [self.inline(elem, f"({pos} + {i * hs})", max(depth, 1)) for i in range(n)]
                 if self.values:
                     if not elems:
-                        return Dec(value=F.array().cast(f"array<{_elem_sql(elem)}>"))
-                    return Dec(value=F.array(*[_value_of(e, elem) for e in elems]))
-                return Dec(fault=_least(*[e.fault for e in elems]))
-            return self.array_body(elem, pos, F.lit(n).cast("long"), F.lit(True))
-        return self.elementary(t, self.word(pos), lam)
+                        return Node(value=f"CAST(array() AS ARRAY<{_elem_sql(elem)}>)")
+                    return Node(value="array(" + ", ".join(_value_of(e, elem) for e in elems) + ")")
+                return Node(fault=_least(*[e.fault for e in elems]))
+            return self.array_body(elem, pos, str(n), "true", depth)
+        return self.leaf_at(t, pos, depth)
 
-    def tuple_at(self, t: AbiType, start: Column, base: Column, lam: bool) -> Dec:
+    def tuple_at(self, t: AbiType, start: str, base: str, depth: int) -> Node:
         children = []
         offset = 0
         for _, ct in t.components:
-            children.append(self.decode(ct, start + F.lit(offset), base, lam))
+            children.append(self.decode(ct, f"({start} + {offset})", base, depth))
             offset += 32 * ct.head_words
         fault = None if self.values else _least(*[c.fault for c in children])
-        return Dec(fault=fault, children=children)
+        return Node(fault=fault, children=children)
 
-    def tail(self, t: AbiType, start: Column, lam: bool) -> Dec:
-        dlen = self.dlen
+    def tail(self, t: AbiType, start: str, depth: int) -> Node:
         if t.kind in ("string", "bytes"):
-            ok, length = self.small(self.word(start))
-            padded = F.call_function("div", length + F.lit(31), F.lit(32)) * F.lit(32)
-            fits = ok & (start + F.lit(32) + padded <= dlen)
-            raw = F.when(fits, F.substring(self.bin, start + F.lit(33), length))
-            if self.values:
-                return Dec(value=raw if t.kind == "bytes" else raw.cast("string"))
-            pad = F.when(fits, F.substring(self.bin, start + F.lit(33) + length, padded - length))
-            faults = [_fault(~fits, _OFFSET), F.when(~F.hex(pad).rlike("^0*$"), F.lit(_PADDING))]
-            if t.kind == "string":
-                faults.append(F.when(~F.is_valid_utf8(raw.cast("string")), F.lit(_UTF8)))
-            return Dec(fault=_least(*faults))
+            def with_len(w: str) -> str | None:
+                length = _small(w)
+                padded = f"(({length} + 31) div 32) * 32"
+                fits = f"({_small_ok(w)} AND {start} + 32 + {padded} <= {DLEN})"
+                raw = f"CASE WHEN {fits} THEN substring({BIN}, CAST({start} + 33 AS INT), CAST({length} AS INT)) END"
+                if self.values:
+                    return raw if t.kind == "bytes" else f"CAST({raw} AS STRING)"
+                pad = (
+                    f"CASE WHEN {fits} THEN substring({BIN}, CAST({start} + 33 + {length} AS INT), "
+                    f"CAST({padded} - {length} AS INT)) END"
+                )
+                faults = [_when(f"NOT {fits}", _OFFSET), f"CASE WHEN NOT hex({pad}) RLIKE '^0*$' THEN {_PADDING} END"]
+                if t.kind == "string":
+                    faults.append(f"CASE WHEN NOT is_valid_utf8(CAST({raw} AS STRING)) THEN {_UTF8} END")
+                return _least(*faults)
+
+            out = self.ctx.let(_word(start), with_len, depth)
+            return Node(value=out) if self.values else Node(fault=out)
         if t.kind == "array":
             elem: AbiType = t.elem  # type: ignore[assignment]
             hs = 32 * elem.head_words if not elem.dynamic else 32
             if t.length is None:
-                ok, n = self.small(self.word(start))
-                body = start + F.lit(32)
-            else:
-                ok, n = F.lit(True), F.lit(t.length).cast("long")
-                body = start
-            room = F.call_function("div", dlen - body, F.lit(max(hs, 1)))
-            fits = ok & (dlen >= body) & (n <= room)
-            return self.array_body(elem, body, n, fits)
+                holder: dict[str, str | None] = {}
+
+                def with_count(w: str) -> str | None:
+                    body = f"({start} + 32)"
+                    n = _small(w)
+                    fits = f"({_small_ok(w)} AND {DLEN} >= {body} AND {n} <= ({DLEN} - {body}) div {max(hs, 1)})"
+                    node = self.array_body(elem, body, n, fits, depth)
+                    holder["v"] = node.value if self.values else node.fault
+                    return holder["v"]
+
+                out = self.ctx.let(_word(start), with_count, depth)
+                return Node(value=out) if self.values else Node(fault=out)
+            fits = f"({DLEN} >= {start} AND {t.length} <= ({DLEN} - {start}) div {max(hs, 1)})"
+            return self.array_body(elem, start, str(t.length), fits, depth)
         if t.kind == "tuple":
-            fits = start + F.lit(32 * sum(ct.head_words for _, ct in t.components)) <= dlen
-            d = self.tuple_at(t, start, start, lam)
+            d = self.tuple_at(t, start, start, depth)
             if not self.values:
-                d.fault = _least(_fault(~fits, _OFFSET), d.fault)
+                size = 32 * sum(ct.head_words for _, ct in t.components)
+                d.fault = _least(_when(f"NOT ({start} + {size} <= {DLEN})", _OFFSET), d.fault)
             return d
         raise ValueError(f"not a dynamic type: {t.canonical}")
 
-    def array_body(self, elem: AbiType, body: Column, n: Column, fits: Column) -> Dec:
+    def array_body(self, elem: AbiType, body: str, n: str, fits: str, depth: int) -> Node:
         hs = 32 * elem.head_words if not elem.dynamic else 32
-        count = F.when(F.coalesce(fits, F.lit(False)), n).otherwise(F.lit(0).cast("long")).cast("int")
-        seq = F.array_repeat(F.lit(0), count)
-
-        def at(i: Column) -> Dec:
-            return self.decode(elem, body + i.cast("long") * F.lit(hs), body, True)
-
+        x, i = f"lx{next(self.ctx.counter)}", f"li{next(self.ctx.counter)}"
+        count = f"CAST(CASE WHEN coalesce({fits}, false) THEN {n} ELSE 0 END AS INT)"
+        seq = f"array_repeat(0, {count})"
+        pos = f"({body} + CAST({i} AS BIGINT) * {hs})"
+        node = self.decode(elem, pos, body, depth + 1)
         if self.values:
-            return Dec(value=F.transform(seq, lambda _x, i: _value_of(at(i), elem)))
-        inner = at(F.lit(0)).fault is not None
-        if not inner:
-            return Dec(fault=_fault(~fits, _OFFSET))
-        worst = F.array_min(F.transform(seq, lambda _x, i: at(i).fault))
-        return Dec(fault=_least(_fault(~fits, _OFFSET), worst))
+            return Node(value=f"transform({seq}, ({x}, {i}) -> {_value_of(node, elem)})")
+        inner = node.fault
+        worst = f"array_min(transform({seq}, ({x}, {i}) -> {inner}))" if inner else None
+        return Node(fault=_least(_when(f"NOT {fits}", _OFFSET), worst))
+
+
+def _bad_padding(t: AbiType, w: str) -> str:
+    k = t.kind
+    if k == "address":
+        return f"NOT {_zeros(f'substring({w}, 1, 24)', 24)}"
+    if k == "bool":
+        return f"NOT ({_zeros(f'substring({w}, 1, 63)', 63)} AND substring({w}, 64, 1) IN ('0', '1'))"
+    if k in ("bytesN", "function"):
+        n = 24 if k == "function" else t.bits
+        return f"NOT {_zeros(f'substring({w}, {2 * n + 1}, {64 - 2 * n})', 64 - 2 * n)}"
+    pad = 64 - t.bits // 4
+    if k in ("uint", "ufixed"):
+        return f"NOT {_zeros(f'substring({w}, 1, {pad})', pad)}"
+    if k in ("int", "fixed"):
+        return "false" if pad == 0 else f"NOT ({w} RLIKE '^(0{{{pad}}}[0-7]|f{{{pad}}}[89a-f])')"
+    raise ValueError(f"not an elementary type: {t.canonical}")
+
+
+def _value(t: AbiType, w: str, in_lambda: bool) -> str | None:
+    k = t.kind
+    if k == "address":
+        return f"concat('0x', substring({w}, 25, 40))"
+    if k == "bool":
+        return f"(substring({w}, 64, 1) = '1')"
+    if k in ("bytesN", "function"):
+        n = 24 if k == "function" else t.bits
+        return f"unhex(substring({w}, 1, {2 * n}))"
+    if k in ("ufixed", "fixed"):
+        return _fixed_text(wideint.integer_text_sql(w, k == "fixed"), t.scale)
+    signed = k == "int"
+    if t.bits <= 56 or (signed and t.bits <= 64):
+        if signed:
+            return f"CAST(conv(substring({w}, 49, 16), 16, -10) AS BIGINT)"
+        d = t.bits // 4
+        return f"CAST(conv(substring({w}, {65 - d}, {d}), 16, 10) AS BIGINT)"
+    if t.bits <= 120:
+        lo = f"CAST(conv(substring({w}, 49, 16), 16, 10) AS DECIMAL(20,0))"
+        hi = f"CAST(conv(substring({w}, 35, 14), 16, 10) AS DECIMAL(17,0))"
+        u = f"CAST({hi} * {_dec(1 << 64)} + {lo} AS DECIMAL(38,0))"
+        if not signed:
+            return u
+        return (
+            f"CASE WHEN substring({w}, 1, 1) IN ('8','9','a','b','c','d','e','f') "
+            f"THEN CAST({u} - {_dec(1 << 120)} AS DECIMAL(38,0)) ELSE {u} END"
+        )
+    return wideint.integer_text_sql(w, signed) if in_lambda else None
 
 
-def _fixed_text(int_text: Column, scale: int) -> Column:
-    """Insert the decimal point of a fixed-point value and drop trailing zeros."""
+def _fixed_text(int_text: str, scale: int) -> str:
+    """Insert the decimal point of a fixed-point value; drop trailing zeros."""
     if scale == 0:
         return int_text
-    neg = int_text.startswith("-")
-    padded = F.lpad(F.regexp_replace(int_text, "^-", ""), scale + 1, "0")
-    n = F.length(padded)
-    whole = F.substring(padded, F.lit(1), n - F.lit(scale))
-    frac = F.regexp_replace(F.substring(padded, n - F.lit(scale - 1), F.lit(scale)), "0+$", "")
-    text = F.when(frac == "", whole).otherwise(F.concat(whole, F.lit("."), frac))
-    return F.when(neg, F.concat(F.lit("-"), text)).otherwise(text)
+    v = f"transform(array({int_text}), s -> lpad(regexp_replace(s, '^-', ''), {scale + 1}, '0'))[0]"
+    whole = f"substring({v}, 1, length({v}) - {scale})"
+    frac = f"regexp_replace(substring({v}, length({v}) - {scale - 1}, {scale}), '0+$', '')"
+    text = f"CASE WHEN {frac} = '' THEN {whole} ELSE concat({whole}, '.', {frac}) END"
+    return f"CASE WHEN {int_text} LIKE '-%' THEN concat('-', {text}) ELSE {text} END"
 
 
-def _value_of(d: Dec, t: AbiType) -> Column:
-    """Spark value of a decoded node: a tuple becomes a struct of its leaves."""
+def _value_of(d: Node, t: AbiType) -> str:
+    """SQL value of a decoded node: a tuple becomes a struct of its leaves."""
     if d.children is None:
+        if d.value is None and d.wide is not None:
+            return wideint.integer_text_sql(d.wide[0], d.wide[1])
         return d.value  # type: ignore[return-value]
     names = [n for n, _ in _flat_components(t)]
-    return F.struct(*[c.alias(n) for c, n in zip(_flat_leaves(d, t), names)])
+    leaves = _flat_leaves(d, t)
+    return "named_struct(" + ", ".join(f"{_str(n)}, {v}" for n, v in zip(names, leaves)) + ")"
 
 
-def _flat_leaves(d: Dec, t: AbiType) -> list[Column]:
+def _flat_leaves(d: Node, t: AbiType) -> list[str]:
     out = []
     for child, (_, ct) in zip(d.children or [], t.components):
         if ct.kind == "tuple":
             out.extend(_flat_leaves(child, ct))
         else:
-            out.append(child.value)
+            out.append(_value_of(child, ct))
     return out
 
 
 def _elem_sql(t: AbiType) -> str:
-    return "binary" if t.kind in ("bytesN", "bytes", "function") else spark_type(t)
+    return "BINARY" if t.kind in ("bytesN", "bytes", "function") else spark_type(t).upper()
 
 
 # ------------------------------------------------------------------ layouts
@@ -288,65 +358,109 @@ def _elem_sql(t: AbiType) -> str:
 
 @dataclass
 class LayoutPlan:
-    """Decode expressions and misfit checks of one layout."""
+    """Decode expressions and misfit checks of one layout (Spark SQL text)."""
 
+    layout: str
     inputs: list[EventInput]
-    columns: list[tuple[str, Dec]]  # flat argument columns in table order
+    columns: list[tuple[str, Node]]  # flat argument columns in table order
     n_indexed: int
     head_bytes: int
-    fault: Column | None
+    fault: str | None
+    value_pre: list[tuple[str, str]]
+    fault_pre: list[tuple[str, str]]
 
-    def reason(self) -> Column:
-        """First misfit reason of a prepared log, or null when it fits."""
+    def reason_sql(self) -> str:
+        """First misfit reason of a prepared log of this layout, or null."""
         rank = _least(
-            F.when(~(data_hex_ok() & topics_hex_ok()), F.lit(1)),
-            F.when(F.size("topics") != F.lit(1 + self.n_indexed), F.lit(2)),
-            F.when(F.coalesce(F.col(DLEN) < F.lit(self.head_bytes), F.lit(True)), F.lit(3)),
+            f"CASE WHEN NOT (coalesce(data RLIKE '{_DATA_HEX}', false) AND "
+            f"coalesce(forall(topics, t -> t RLIKE '{_TOPIC_HEX}'), false)) THEN 1 END",
+            f"CASE WHEN size(topics) != {1 + self.n_indexed} THEN 2 END",
+            f"CASE WHEN coalesce({DLEN} < {self.head_bytes}, true) THEN 3 END",
             self.fault,
         )
-        names = F.array(*[F.lit(r) for r in REASONS])
-        return F.get(names, rank - F.lit(1))
+        names = "array(" + ", ".join(_str(r) for r in REASONS) + ")"
+        return f"get({names}, {rank} - 1)"
 
 
-def _walk(inputs: list[EventInput], comp: _Compiler) -> tuple[dict[int, Dec], int]:
-    by_position: dict[int, Dec] = {}
+def _walk(inputs: list[EventInput], comp: _Compiler) -> tuple[dict[int, Node], int]:
+    by_position: dict[int, Node] = {}
     j = 0
     for inp in inputs:
         if not inp.indexed:
             continue
         j += 1
-        w = F.substring(F.lower(F.get(F.col("topics"), j)), 3, 64)
+        w = f"substring(lower(get(topics, {j})), 3, 64)"
         if inp.type.kind in ("string", "bytes", "array", "tuple"):
-            by_position[inp.position] = Dec(value=F.unhex(w)) if comp.values else Dec()
+            by_position[inp.position] = Node(value=f"unhex({w})") if comp.values else Node()
         else:
-            by_position[inp.position] = comp.elementary(inp.type, w, False)
+            name = comp._bind(w, 0)
+            by_position[inp.position] = comp.leaf(inp.type, name, 0)
     offset = 0
-    zero = F.lit(0).cast("long")
     for inp in inputs:
         if inp.indexed:
             continue
-        by_position[inp.position] = comp.decode(inp.type, F.lit(offset).cast("long"), zero, False)
+        by_position[inp.position] = comp.decode(inp.type, str(offset), "0", 0)
         offset += 32 * inp.type.head_words
     return by_position, offset
 
 
-def compile_layout(inputs_json: str | list) -> LayoutPlan:
+_plan_cache: dict[tuple[str, str], "LayoutPlan"] = {}
+
+
+def compile_layout(inputs_json: str | list, layout: str = "") -> LayoutPlan:
+    key = (layout, inputs_json if isinstance(inputs_json, str) else repr(inputs_json))
+    if key in _plan_cache:
+        return _plan_cache[key]
     inputs = parse_inputs(inputs_json)
-    values, head = _walk(inputs, _Compiler(values=True))
-    faults, _ = _walk(inputs, _Compiler(values=False))
+    tag = format(abs(hash(key)) % 10**10, "010d")
+    guard = f"layout = {_str(layout)}" if layout else "true"
+    vctx = _Ctx(values=True, guard=guard, prefix=f"__v{tag}_")
+    fctx = _Ctx(values=False, guard=guard, prefix=f"__f{tag}_")
+    values, head = _walk(inputs, _Compiler(vctx))
+    faults, _ = _walk(inputs, _Compiler(fctx))
     columns = []
     for name, leaf in arg_columns(inputs):
         d = values[leaf.path[0]]
         for k in leaf.path[1:]:
             d = d.children[k]  # type: ignore[index]
         columns.append((name, d))
-    return LayoutPlan(
+    plan = LayoutPlan(
+        layout=layout,
         inputs=inputs,
         columns=columns,
         n_indexed=sum(1 for i in inputs if i.indexed),
         head_bytes=head,
         fault=_least(*[d.fault for d in faults.values()]),
+        value_pre=vctx.pre,
+        fault_pre=fctx.pre,
     )
+    _plan_cache[key] = plan
+    return plan
+
+
+def with_pre_columns(df: DataFrame, pre: list[tuple[str, str]]) -> DataFrame:
+    """Add bound words and starts; one projection per dependency level."""
+    level: dict[str, int] = {}
+    for name, sql in pre:
+        deps = [level[n] for n in _BOUND.findall(sql) if n in level]
+        level[name] = 1 + max(deps, default=0)
+    for lvl in sorted(set(level.values())):
+        df = df.withColumns({n: F.expr(sql) for n, sql in pre if level[n] == lvl})
+    return df
+
+
+def with_reasons(df: DataFrame, plans: dict[str, LayoutPlan], out: str = "reason") -> DataFrame:
+    """Add the first misfit reason of every prepared log under its own layout."""
+    pre = [p for layout in sorted(plans) for p in plans[layout].fault_pre]
+    df = with_pre_columns(df, pre)
+    if plans:
+        branches = " ".join(
+            f"WHEN {_str(layout)} THEN {plans[layout].reason_sql()}" for layout in sorted(plans)
+        )
+        df = df.withColumn(out, F.expr(f"CASE layout {branches} END"))
+    else:
+        df = df.withColumn(out, F.lit(None).cast("string"))
+    return df.drop(*[n for n, _ in pre])
 
 
 def decode_columns(df: DataFrame, plan: LayoutPlan, keep: list[str]) -> DataFrame:
@@ -356,16 +470,19 @@ def decode_columns(df: DataFrame, plan: LayoutPlan, keep: list[str]) -> DataFram
     integers arrive as exact base-10 text; bytes stay binary and addresses
     lower case.
     """
-    tmp = {}
+    src = with_pre_columns(df, plan.value_pre)
+    exprs = {}
     conversions = {}
     for k, (_, d) in enumerate(plan.columns):
         if d.wide is not None:
-            tmp[f"__arg{k}"] = d.wide[0]
-            conversions[f"__arg{k}"] = (F.col(f"__arg{k}"), d.wide[1])
+            exprs[f"__arg{k}"] = F.expr(d.wide[0])
+            conversions[f"__arg{k}"] = (f"`__arg{k}`", d.wide[1])
+        elif d.children is not None:
+            raise ValueError("tuple columns are flattened before projection")
         else:
-            tmp[f"__arg{k}"] = d.value
-    out = df.select(*[F.col(c) for c in keep], *[v.alias(n) for n, v in tmp.items()])
-    out = wideint.with_integer_text(out, conversions)
+            exprs[f"__arg{k}"] = F.expr(d.value)
+    out = src.select(*[F.col(c) for c in keep], *[v.alias(n) for n, v in exprs.items()])
+    out = wideint.with_integer_text_sql(out, conversions)
     return out.select(
         *[F.col(f"__arg{k}").alias(name) for k, (name, _) in enumerate(plan.columns)],
         *[F.col(c) for c in keep],

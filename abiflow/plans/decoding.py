@@ -29,7 +29,7 @@ CONTEXT_COLUMNS = ["block_timestamp", "msg_sender", "block_timestamp_unix"]
 def layout_plans(catalog: DataFrame) -> dict[str, dec.LayoutPlan]:
     """Compile every distinct layout of a catalog (registry-sized collect)."""
     rows = catalog.select("layout", "inputs_json").dropDuplicates(["layout"]).collect()
-    return {r["layout"]: dec.compile_layout(r["inputs_json"]) for r in rows}
+    return {r["layout"]: dec.compile_layout(r["inputs_json"], r["layout"]) for r in rows}
 
 
 def prepare(labelled: DataFrame) -> DataFrame:
@@ -37,17 +37,9 @@ def prepare(labelled: DataFrame) -> DataFrame:
     return dec.with_data_columns(labelled.where(F.col("event") != UNKNOWN))
 
 
-def reject_reason(plans: dict[str, dec.LayoutPlan]) -> Column:
-    """The first misfit reason of a prepared log under its own layout."""
-    expr = None
-    for layout, plan in sorted(plans.items()):
-        cond = F.col("layout") == F.lit(layout)
-        expr = F.when(cond, plan.reason()) if expr is None else expr.when(cond, plan.reason())
-    return expr if expr is not None else F.lit(None).cast("string")
-
-
 def with_reject_reason(prepared: DataFrame, plans: dict[str, dec.LayoutPlan]) -> DataFrame:
-    return prepared.withColumn("reason", reject_reason(plans))
+    """Add the first misfit reason of each prepared log under its own layout."""
+    return dec.with_reasons(prepared, plans)
 
 
 def raise_on_reject(df: DataFrame) -> DataFrame:
@@ -98,7 +90,7 @@ def decode_layout(
     """
     extra = extra or []
     src = prepared.select(
-        dec.BIN, dec.DLEN, "topics", *envelope("msg_sender" in prepared.columns), *extra
+        dec.BIN, dec.DLEN, "topics", "layout", *envelope("msg_sender" in prepared.columns), *extra
     )
     out = dec.decode_columns(src, plan, ENVELOPE_COLUMNS + CONTEXT_COLUMNS + extra)
     if checksum:

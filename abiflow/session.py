@@ -5,16 +5,40 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+_shipped: set[str] = set()
+
+
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; block times are UTC instants."""
+    """Pin the session time zone to UTC (block times are UTC instants) and make
+    the package importable by Python workers."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Distribute this package to executors once per application, so pandas
+    UDFs resolve their functions wherever Python workers start."""
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="abiflow-pkg-"), "abiflow.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(target)
+    _shipped.add(app)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
