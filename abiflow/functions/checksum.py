@@ -12,11 +12,12 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from abiflow.functions.keccak import keccak256_many
+from abiflow.session import ship_package
 
 _ADDRESS = re.compile(r"^0[xX][0-9a-fA-F]{40}$")
 
@@ -56,4 +57,7 @@ def _checksum_udf(s: pd.Series) -> pd.Series:
 def checksum_address(col: Column | str) -> Column:
     """EIP-55 checksum case of an address column; null for invalid text."""
     c = F.col(col) if isinstance(col, str) else col
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     return _checksum_udf(c)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from abiflow.functions import abi_types
 from abiflow.functions.keccak import keccak256_many
+from abiflow.session import ship_package
 
 ENTRY_SCHEMA = "struct<type:string,name:string,anonymous:boolean,inputs:string>"
 
@@ -91,6 +92,7 @@ def event_catalog(registry: DataFrame) -> DataFrame:
     topic0 is the Keccak-256 of the canonical signature.  When several entries
     of one ABI share a topic0, the last in array order wins.
     """
+    ship_package(registry.sparkSession)
     ev = abi_events(registry).withColumn("shape", _event_shape("name", "inputs_json"))
     ev = ev.where(F.col("shape.signature").isNotNull())
     best = ev.groupBy("abi_key", F.col("shape.topic0").alias("topic0")).agg(

@@ -20,6 +20,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
 }
+# Reading: a quoted empty field is an empty string and an unquoted one is null,
+# which is how the writer tells them apart (the marker itself never occurs).
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001"}
 INTEGER_COLUMNS = ("log_index", "transaction_index", "block_number")
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss 'UTC'"
 
@@ -82,7 +85,7 @@ def write_logs_csv(df: DataFrame, path: str) -> None:
 def read_logs_csv(spark: SparkSession, path: str, typed: bool = True) -> DataFrame:
     """Read a logs CSV by header name; typed casts the integer columns, every
     other column stays text exactly as written."""
-    df = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    df = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
     if not typed:
         return df
     return df.withColumns({c: F.col(c).cast("long") for c in INTEGER_COLUMNS if c in df.columns})
