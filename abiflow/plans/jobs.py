@@ -91,6 +91,25 @@ def resolve_proxy_abis(spark: SparkSession, root: str, out: str | None = None) -
     return _snapshot(merged, f"{out}/registry")
 
 
+# DuckDB statement of resolve_proxies, used by the tests as an independent check.
+PROXY_TARGETS_SQL = """
+WITH slots(priority, slot) AS (VALUES
+    (1, '0x360894a13ba1a3210667c828492db98dca3e2076cc3735a920a3ca505d382bbc'),
+    (2, '0xa3f0ad74e5423aebfd80d3ef4346578335a9a72aeaee59ff6cb3582b35133d50'),
+    (3, '0x7050c9e0f4ca769c69bd3a8ef740bc37934f8e2c036e5a723fd8ee048ed3f8c3'),
+    (4, '0xc5f16f0fcc639fa48a6947836d9850f504798523bf8c9a3a87d5876cf622bcf7'),
+    (5, '0x5f3b5dfeb7b28cdbd7faba78963ee202a494e2a2cc8c9978d5e30d2aebb8c197')),
+w AS (SELECT DISTINCT lower(address) AS address FROM watched_contracts),
+hits AS (
+    SELECT lower(p.address) AS address, s.priority, '0x' || lower(right(p.value, 40)) AS target
+    FROM proxy_storage p JOIN slots s ON lower(p.slot) = s.slot
+    WHERE regexp_full_match(p.value, '0x[0-9a-fA-F]{64}') AND right(p.value, 40) <> repeat('0', 40)),
+best AS (SELECT address, min(priority) AS priority, arg_min(target, priority) AS target FROM hits GROUP BY address)
+SELECT w.address, CAST(b.priority AS INTEGER) AS priority, coalesce(b.target, w.address) AS target
+FROM w LEFT JOIN best b ON b.address = w.address
+"""
+
+
 def resolve_proxies(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     return proxies.resolve_proxies(wh.watched, wh.storage)
@@ -224,6 +243,12 @@ def abi_coverage(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- logs
 
 
+# DuckDB statement of distinct_contracts, used by the tests as an independent check.
+CONTRACT_LOG_COUNTS_SQL = """
+SELECT lower(address) AS address, count(*) AS logs FROM chain_logs GROUP BY 1
+"""
+
+
 def distinct_contracts(spark: SparkSession, root: str) -> DataFrame:
     return lg.distinct_contracts(Warehouse(spark, root).chain_logs)
 
@@ -232,6 +257,14 @@ def filter_contract(spark: SparkSession, root: str, addresses: list[str]) -> Dat
     return lg.filter_contract(Warehouse(spark, root).chain_logs, addresses)
 
 
+# DuckDB statement of join_tx_sender, used by the tests as an independent check.
+LOGS_WITH_SENDER_SQL = """
+SELECT l.log_index, l.transaction_hash, l.transaction_index, l.address, l.data, l.topics,
+       l.block_timestamp, l.block_number, l.block_hash, t.from_address AS msg_sender
+FROM chain_logs l JOIN chain_transactions t ON lower(l.transaction_hash) = lower(t.hash)
+"""
+
+
 def join_tx_sender(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     return lg.with_sender(wh.chain_logs, wh.transactions)
@@ -243,6 +276,15 @@ def extract_contract_logs(spark: SparkSession, root: str, address: str) -> DataF
     return lg.with_sender(lg.filter_contract(wh.chain_logs, [address]), wh.transactions)
 
 
+# DuckDB statement of logs_without_transaction, used by the tests as an independent check.
+LOGS_WITHOUT_TRANSACTION_SQL = """
+SELECT lower(l.transaction_hash) AS transaction_hash, count(*) AS logs, min(l.block_number) AS first_block
+FROM chain_logs l
+WHERE NOT EXISTS (SELECT 1 FROM chain_transactions t WHERE lower(t.hash) = lower(l.transaction_hash))
+GROUP BY 1
+"""
+
+
 def logs_without_transaction(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     lost = lg.without_transaction(wh.chain_logs, wh.transactions)
@@ -251,10 +293,30 @@ def logs_without_transaction(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# DuckDB statement of duplicate_logs, used by the tests as an independent check.
+DUPLICATE_LOGS_SQL = """
+SELECT lower(transaction_hash) AS transaction_hash, log_index, count(*) AS copies,
+       count(DISTINCT (log_index, transaction_hash, transaction_index, address, data, topics,
+                       block_timestamp, block_number, block_hash)) AS variants
+FROM chain_logs GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+
 def duplicate_logs(spark: SparkSession, root: str) -> DataFrame:
     return lg.duplicate_logs(Warehouse(spark, root).chain_logs)
 
 
+# DuckDB statement of sender_activity, used by the tests as an independent check.
+SENDER_ACTIVITY_SQL = """
+SELECT lower(t.from_address) AS msg_sender, count(*) AS logs,
+       count(DISTINCT lower(l.transaction_hash)) AS transactions,
+       count(DISTINCT lower(l.address)) AS contracts,
+       min(l.block_timestamp) AS first_time, max(l.block_timestamp) AS last_time
+FROM chain_logs l JOIN chain_transactions t ON lower(l.transaction_hash) = lower(t.hash)
+GROUP BY 1
+"""
+
+
 def sender_activity(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     j = lg.with_sender(wh.chain_logs, wh.transactions)
