@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from abiflow.operators import proxies
 from abiflow.operators.catalog import event_catalog, table_names
 
-# Catalog rows up to which a broadcast join is used (each row is a short
-# event definition; a few hundred bytes once the join keys are projected).
-BROADCAST_ROWS = 2_000_000
+# Catalog rows up to which a broadcast join is used.  Each projected row is a
+# short event definition of a few hundred bytes, so the bound keeps the
+# broadcast table well under 100 MB; larger catalogs are joined by shuffle.
+BROADCAST_ROWS = 250_000
 UNKNOWN = "Unknown"
 
 
