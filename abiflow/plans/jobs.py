@@ -475,6 +475,11 @@ def token_balances(spark: SparkSession, root: str) -> DataFrame:
     return tokens.balances(_ledger(Warehouse(spark, root)))
 
 
+def token_supply(spark: SparkSession, root: str) -> DataFrame:
+    """Circulating supply per token from its mints and burns, summed exactly."""
+    return tokens.supply(_ledger(Warehouse(spark, root)))
+
+
 def transfer_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     return tokens.volume_daily(_ledger(Warehouse(spark, root)))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from abiflow.operators import catalog as cat
 from abiflow.operators import labels, logs as lg, proxies
 from abiflow.plans import decoding
-from abiflow.session import ensure_utc, table
+from abiflow.session import ensure_utc, materialize, table
 
 
 class Warehouse:
@@ -69,7 +69,9 @@ class Warehouse:
 
     @cached_property
     def contract_catalog(self) -> DataFrame:
-        return labels.contract_catalog(self.watched, self.registry, self.storage, self.beacons)
+        """Every watched contract's labelling catalog, computed once per job: it
+        is read for its size, for the layouts to compile, and by the join."""
+        return materialize(labels.contract_catalog(self.watched, self.registry, self.storage, self.beacons))
 
     @cached_property
     def effective(self) -> DataFrame:

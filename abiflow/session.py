@@ -67,6 +67,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small derived table once and cut its lineage.
+
+    Used for registry-sized frames that a job reads several times (a size
+    check, a collect of definitions, a join).  The reliable checkpoint lives
+    under the shared checkpoint folder, so it survives executor loss.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one job run."""
     path = f"{checkpoint_root(spark)}/abiflow/{name}-{uuid.uuid4().hex[:12]}"

@@ -80,3 +80,21 @@ def test_event_tables_count_every_labelled_log(spark, sf001):
     tx = table(spark, sf001, "chain_transactions").select(F.lower("hash").alias("transaction_hash"))
     known = labelled.where(F.col("event") != "Unknown").join(tx, "transaction_hash", "left_semi")
     assert sum(r.decoded + r.rejected for r in out.collect()) == known.count()
+
+
+def test_token_supply_equals_python_integers(spark, sf001):
+    zero = "0x" + "0" * 40
+    minted, burned, mints, burns = defaultdict(int), defaultdict(int), defaultdict(int), defaultdict(int)
+    for r in jobs.token_transfer_ledger(spark, sf001).collect():
+        if r["from"].lower() == zero:
+            minted[r.token] += int(r.value)
+            mints[r.token] += 1
+        if r["to"].lower() == zero:
+            burned[r.token] += int(r.value)
+            burns[r.token] += 1
+    rows = jobs.token_supply(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert (r.mints, r.burns) == (mints[r.token], burns[r.token])
+        assert int(r.minted) == minted[r.token] and int(r.burned) == burned[r.token]
+        assert int(r.supply) == minted[r.token] - burned[r.token]
