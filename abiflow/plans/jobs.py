@@ -46,6 +46,21 @@ def flatten_event_args(spark: SparkSession, root: str) -> DataFrame:
     return cat.flatten_event_args(Warehouse(spark, root).catalog)
 
 
+# DuckDB statement of lookup_contract_abi, used by the tests as an independent check.
+CONTRACT_ABI_LOOKUP_SQL = """
+WITH w AS (
+    SELECT address, coalesce(nullif(alias, ''), lower(address)) AS lookup_key,
+           coalesce(alias, '') <> '' AS by_alias
+    FROM watched_contracts),
+m AS (
+    SELECT w.address, w.lookup_key, r.abi_key, r.abi_json
+    FROM w LEFT JOIN abi_registry r
+      ON (w.by_alias AND r.abi_key = w.lookup_key) OR (NOT w.by_alias AND lower(r.abi_key) = w.lookup_key))
+SELECT address, lookup_key, min(abi_key) AS abi_key, arg_min(abi_json, abi_key) AS abi_json
+FROM m GROUP BY address, lookup_key
+"""
+
+
 def lookup_contract_abi(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     return reg.lookup_abis(wh.watched, wh.registry)
@@ -115,6 +130,17 @@ def resolve_proxies(spark: SparkSession, root: str) -> DataFrame:
     return proxies.resolve_proxies(wh.watched, wh.storage)
 
 
+# DuckDB statement of resolve_beacons, built on PROXY_TARGETS_SQL.
+BEACON_IMPLEMENTATIONS_SQL = f"""
+WITH p AS ({PROXY_TARGETS_SQL}),
+b AS (SELECT lower(beacon) AS beacon, min(lower(implementation)) AS answer FROM beacon_answers GROUP BY 1)
+SELECT p.address, p.priority, CASE WHEN p.priority = 2 THEN p.target END AS beacon,
+       CASE WHEN p.priority = 2 AND b.answer IS NOT NULL AND b.answer <> '0x' || repeat('0', 40)
+            THEN b.answer ELSE p.target END AS implementation
+FROM p LEFT JOIN b ON p.priority = 2 AND b.beacon = p.target
+"""
+
+
 def resolve_beacons(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).implementations
 

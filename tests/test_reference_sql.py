@@ -10,6 +10,8 @@ from abiflow.plans import jobs
 
 CASES = [
     (jobs.resolve_proxies, jobs.PROXY_TARGETS_SQL),
+    (jobs.resolve_beacons, jobs.BEACON_IMPLEMENTATIONS_SQL),
+    (jobs.lookup_contract_abi, jobs.CONTRACT_ABI_LOOKUP_SQL),
     (jobs.distinct_contracts, jobs.CONTRACT_LOG_COUNTS_SQL),
     (jobs.join_tx_sender, jobs.LOGS_WITH_SENDER_SQL),
     (jobs.logs_without_transaction, jobs.LOGS_WITHOUT_TRANSACTION_SQL),
@@ -17,7 +19,7 @@ CASES = [
     (jobs.sender_activity, jobs.SENDER_ACTIVITY_SQL),
 ]
 
-TABLES = ["chain_logs", "chain_transactions", "watched_contracts", "proxy_storage"]
+TABLES = ["chain_logs", "chain_transactions", "watched_contracts", "proxy_storage", "beacon_answers", "abi_registry"]
 
 
 def _cell(v):
