@@ -98,3 +98,11 @@ def test_token_supply_equals_python_integers(spark, sf001):
         assert (r.mints, r.burns) == (mints[r.token], burns[r.token])
         assert int(r.minted) == minted[r.token] and int(r.burned) == burned[r.token]
         assert int(r.supply) == minted[r.token] - burned[r.token]
+
+
+def test_written_event_tables_hold_every_decoded_log(spark, sf001, tmp_path):
+    out = str(tmp_path / "events")
+    decoded = sum(r.decoded for r in pipelines.logs_to_event_tables(spark, sf001, out).collect())
+    folders = [p for p in (tmp_path / "events" / "tables").iterdir() if p.name.startswith("table_name=")]
+    assert folders
+    assert sum(spark.read.parquet(str(p)).count() for p in folders) == decoded
