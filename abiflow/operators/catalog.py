@@ -93,7 +93,18 @@ def event_catalog(registry: DataFrame) -> DataFrame:
     of one ABI share a topic0, the last in array order wins.
     """
     ship_package(registry.sparkSession)
-    ev = abi_events(registry).withColumn("shape", _event_shape("name", "inputs_json"))
+    events = abi_events(registry)
+    # many ABIs repeat the same definitions (standard token events): hash each
+    # distinct (name, inputs) once, then join the shapes back
+    shapes = (
+        events.select(F.col("name").alias("d_name"), F.col("inputs_json").alias("d_inputs"))
+        .distinct()
+        .withColumn("shape", _event_shape("d_name", "d_inputs"))
+    )
+    ev = events.join(
+        shapes,
+        events["name"].eqNullSafe(shapes["d_name"]) & (events["inputs_json"] == shapes["d_inputs"]),
+    ).drop("d_name", "d_inputs")
     ev = ev.where(F.col("shape.signature").isNotNull())
     best = ev.groupBy("abi_key", F.col("shape.topic0").alias("topic0")).agg(
         F.max_by(
