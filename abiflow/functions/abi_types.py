@@ -53,7 +53,7 @@ class AbiType:
         if self.kind in ("string", "bytes"):
             return True
         if self.kind == "array":
-            return self.length is None or self.elem.dynamic  # type: ignore[union-attr]
+            return self.length is None or self.elem.dynamic
         if self.kind == "tuple":
             return any(t.dynamic for _, t in self.components)
         return False
@@ -64,7 +64,7 @@ class AbiType:
         if self.dynamic:
             return 1
         if self.kind == "array":
-            return self.length * self.elem.head_words  # type: ignore[operator,union-attr]
+            return self.length * self.elem.head_words
         if self.kind == "tuple":
             return sum(t.head_words for _, t in self.components)
         return 1
@@ -73,7 +73,7 @@ class AbiType:
     def canonical(self) -> str:
         if self.kind == "array":
             n = "" if self.length is None else str(self.length)
-            return f"{self.elem.canonical}[{n}]"  # type: ignore[union-attr]
+            return f"{self.elem.canonical}[{n}]"
         if self.kind == "tuple":
             return "(" + ",".join(t.canonical for _, t in self.components) + ")"
         if self.kind in ("uint", "int"):
@@ -145,7 +145,7 @@ def _names(t: AbiType) -> list:
     if t.kind == "tuple":
         return [[n, _names(c)] for n, c in t.components]
     if t.kind == "array":
-        return _names(t.elem)  # type: ignore[arg-type]
+        return _names(t.elem)
     return []
 
 
@@ -233,7 +233,7 @@ def spark_type(t: AbiType, indexed: bool = False) -> str:
     if t.kind == "bool":
         return "boolean"
     if t.kind == "array":
-        return f"array<{spark_type(t.elem)}>"  # type: ignore[arg-type]
+        return f"array<{spark_type(t.elem)}>"
     if t.kind == "tuple":
         fields = []
         for name, (ctype) in _flat_components(t):

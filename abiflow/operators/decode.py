@@ -188,7 +188,7 @@ class _Compiler:
         if t.kind == "tuple":
             return self.tuple_at(t, pos, pos, depth)
         if t.kind == "array":
-            elem: AbiType = t.elem  # type: ignore[assignment]
+            elem: AbiType = t.elem
             hs = 32 * elem.head_words
             n = t.length or 0
             if n <= 32:
@@ -231,7 +231,7 @@ class _Compiler:
             out = self.ctx.let(_word(start), with_len, depth)
             return Node(value=out) if self.values else Node(fault=out)
         if t.kind == "array":
-            elem: AbiType = t.elem  # type: ignore[assignment]
+            elem: AbiType = t.elem
             hs = 32 * elem.head_words if not elem.dynamic else 32
             if t.length is None:
                 holder: dict[str, str | None] = {}
@@ -333,7 +333,7 @@ def _value_of(d: Node, t: AbiType) -> str:
     if d.children is None:
         if d.value is None and d.wide is not None:
             return wideint.integer_text_sql(d.wide[0], d.wide[1])
-        return d.value  # type: ignore[return-value]
+        return d.value
     names = [n for n, _ in _flat_components(t)]
     leaves = _flat_leaves(d, t)
     return "named_struct(" + ", ".join(f"{_str(n)}, {v}" for n, v in zip(names, leaves)) + ")"
@@ -422,7 +422,7 @@ def compile_layout(inputs_json: str | list, layout: str = "") -> LayoutPlan:
     for name, leaf in arg_columns(inputs):
         d = values[leaf.path[0]]
         for k in leaf.path[1:]:
-            d = d.children[k]  # type: ignore[index]
+            d = d.children[k]
         columns.append((name, d))
     plan = LayoutPlan(
         layout=layout,
