@@ -8,6 +8,7 @@ from abiflow.operators import decode as dec
 from abiflow.plans import decoding
 from tests.abi_encoder import data_hex, topic
 
+# made-up contract addresses for the test (the EIP-55 specification's sample values)
 ADDR = "0x5aaeb6053f3e94c9b9a09f33669435e7ef1beaed"
 ADDR2 = "0xfb6916095ca1df60bb79ce92ce3ea74c37c5d359"
 
@@ -107,6 +108,7 @@ def test_misfit_reasons_in_priority_order(spark):
     inputs = _inputs(("from", "address", True), ("to", "address", True), ("value", "uint256", False))
     t = ["0x" + "dd" * 32, topic(1), topic(2)]
     good = data_hex(["uint256"], [5])
+    # deliberately corrupted payloads, made up for the test
     rows = [
         ("0x123", t),  # odd-length hex
         (good, t[:2]),  # a topic missing
@@ -122,6 +124,7 @@ def test_misfit_reasons_in_priority_order(spark):
 def test_offsets_lengths_booleans_and_utf8(spark):
     inputs = _inputs(("memo", "string", False), ("ok", "bool", False))
     t = ["0x" + "dd" * 32]
+    # made-up payloads, each corrupted in one way for the test
     base = bytes.fromhex(data_hex(["string", "bool"], ["hi", True])[2:])
     past_end = (10**6).to_bytes(32, "big") + base[32:]
     huge_len = base[:64] + (2**255).to_bytes(32, "big") + base[96:]

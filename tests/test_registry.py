@@ -9,6 +9,7 @@ ABI = json.dumps([{"type": "event", "name": "Paused", "inputs": []}])
 
 
 def _addr(n: int) -> str:
+    """A made-up address for the test."""
     return "0x" + f"{n:040x}"
 
 

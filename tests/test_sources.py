@@ -38,6 +38,7 @@ def _write(folder, name, lines):
 
 def test_json_lines_rejects_and_line_numbers(spark):
     out = fresh_dir(spark, "test-json").removeprefix("file:")
+    # a made-up export line, then blank, truncated and non-object lines
     good = '{"log_index":"1","transaction_hash":"0xAA","transaction_index":0,"address":"0xBB","data":"0x","topics":["0xCC"],"block_timestamp":"2023-08-01 12:00:11 UTC","block_number":7,"block_hash":"0xdd"}'
     _write(out, "shard_a.json", [good, "", '{"log_index":"1"', good, "[1,2]"])
     _write(out, "shard_b", [good])
