@@ -25,7 +25,11 @@ def ensure_utc(spark: SparkSession) -> None:
 
 def ship_package(spark: SparkSession) -> None:
     """Distribute this package to executors once per application, so pandas
-    UDFs resolve their functions wherever Python workers start."""
+    UDFs resolve their functions wherever Python workers start.
+
+    The zip is built on the driver and handed to SparkContext.addPyFile, which
+    serves it to every executor; no executor reads the driver's folder.
+    """
     app = spark.sparkContext.applicationId
     if app in _shipped:
         return
