@@ -66,11 +66,6 @@ def lookup_contract_abi(spark: SparkSession, root: str) -> DataFrame:
     return reg.lookup_abis(wh.watched, wh.registry)
 
 
-def missing_abis(spark: SparkSession, root: str) -> DataFrame:
-    wh = Warehouse(spark, root)
-    return reg.missing_abis(wh.watched, wh.registry, wh.implementations)
-
-
 def _snapshot(df: DataFrame, out: str) -> DataFrame:
     """Write a registry as a new Parquet snapshot (the old one stays intact)."""
     df.write.mode("overwrite").parquet(out)
@@ -145,6 +140,35 @@ def resolve_beacons(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).implementations
 
 
+# DuckDB statement of missing_abis, built on BEACON_IMPLEMENTATIONS_SQL.
+MISSING_ABIS_SQL = f"""
+WITH impl AS ({BEACON_IMPLEMENTATIONS_SQL}),
+w AS (SELECT coalesce(nullif(alias, ''), lower(address)) AS abi_key, coalesce(alias, '') <> '' AS by_alias
+      FROM watched_contracts),
+c AS (SELECT abi_key, 'contract' AS source, by_alias, 0 AS rank FROM w
+      UNION ALL
+      SELECT lower(implementation), 'implementation', false, 1 FROM impl WHERE implementation <> address),
+best AS (SELECT abi_key, arg_min(source, rank) AS source, arg_min(by_alias, rank) AS by_alias FROM c GROUP BY abi_key),
+r AS (SELECT abi_key AS rkey, abi_json,
+             CASE WHEN json_valid(abi_json) AND json_type(abi_json) = 'ARRAY' THEN json_array_length(abi_json) END AS n
+      FROM abi_registry),
+f AS (SELECT b.abi_key, b.source,
+             max(CASE WHEN r.abi_json IS NOT NULL AND coalesce(r.n, -1) <> 0 THEN 1 ELSE 0 END) AS good,
+             max(CASE WHEN r.n = 0 THEN 1 ELSE 0 END) AS empty,
+             max(CASE WHEN r.rkey IS NOT NULL THEN 1 ELSE 0 END) AS present
+      FROM best b LEFT JOIN r
+        ON (b.by_alias AND r.rkey = b.abi_key) OR (NOT b.by_alias AND lower(r.rkey) = b.abi_key)
+      GROUP BY b.abi_key, b.source)
+SELECT abi_key, source, CASE WHEN empty = 1 THEN 'empty' WHEN present = 1 THEN 'null' ELSE 'absent' END AS reason
+FROM f WHERE good = 0
+"""
+
+
+def missing_abis(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return reg.missing_abis(wh.watched, wh.registry, wh.implementations)
+
+
 def effective_abis(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).effective
 

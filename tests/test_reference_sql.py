@@ -12,6 +12,7 @@ CASES = [
     (jobs.resolve_proxies, jobs.PROXY_TARGETS_SQL),
     (jobs.resolve_beacons, jobs.BEACON_IMPLEMENTATIONS_SQL),
     (jobs.lookup_contract_abi, jobs.CONTRACT_ABI_LOOKUP_SQL),
+    (jobs.missing_abis, jobs.MISSING_ABIS_SQL),
     (jobs.distinct_contracts, jobs.CONTRACT_LOG_COUNTS_SQL),
     (jobs.join_tx_sender, jobs.LOGS_WITH_SENDER_SQL),
     (jobs.logs_without_transaction, jobs.LOGS_WITHOUT_TRANSACTION_SQL),
