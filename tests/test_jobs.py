@@ -1,5 +1,6 @@
-"""Laws and brute-force checks of the jobs over the smallest test tables."""
+"""Laws and brute-force checks of the jobs over the small test tables."""
 
+import os
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -106,3 +107,22 @@ def test_written_event_tables_hold_every_decoded_log(spark, sf001, tmp_path):
     folders = [p for p in (tmp_path / "events" / "tables").iterdir() if p.name.startswith("table_name=")]
     assert folders
     assert sum(spark.read.parquet(str(p)).count() for p in folders) == decoded
+
+
+def test_approx_distinct_senders_within_the_error_bound(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    exact = {
+        r.address: (r.logs, r.senders)
+        for r in jobs.join_tx_sender(spark, root)
+        .groupBy(F.lower("address").alias("address"))
+        .agg(F.count(F.lit(1)).alias("logs"), F.countDistinct(F.lower("msg_sender")).alias("senders"))
+        .collect()
+    }
+    got = {r.address: (r.logs, r.senders_estimate) for r in jobs.approx_distinct_senders(spark, root).collect()}
+    assert got.keys() == exact.keys()
+    errors = []
+    for address, (logs, senders) in exact.items():
+        assert got[address][0] == logs
+        errors.append(abs(got[address][1] - senders) / senders)
+    assert max(errors) <= 0.10
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
