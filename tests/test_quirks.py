@@ -51,3 +51,21 @@ def test_event_names_select_exactly(spark):
     assert names == ["Transfer"]
     every = sorted(r.name for r in catalog.abi_events(_registry(spark)).collect())
     assert every == ["Transfer", "TransferSingle"]
+
+
+def test_overloaded_events_get_distinct_table_names(spark):
+    # made-up ABI for the test: the same event name with two argument lists
+    abi = json.dumps(
+        [
+            {"type": "event", "name": "Transfer", "inputs": [{"name": "a", "type": "address", "indexed": True}]},
+            {"type": "event", "name": "Transfer", "inputs": [{"name": "v", "type": "uint256", "indexed": False}]},
+            {"type": "event", "name": "Paused", "inputs": []},
+        ]
+    )
+    registry = spark.createDataFrame([("0xc0", abi)], "abi_key string, abi_json string")
+    cat = catalog.event_catalog(registry).selectExpr("abi_key AS address", "'token' AS contract_name", "event", "topic0")
+    names = {r.topic0: r.table_name for r in catalog.table_names(cat).collect()}
+    transfer = sorted(n for n in names.values() if n.startswith("token_Transfer"))
+    assert len(transfer) == 2 and len(set(transfer)) == 2
+    assert all(n != "token_Transfer" for n in transfer)
+    assert "token_Paused" in names.values()
