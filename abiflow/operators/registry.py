@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from abiflow.functions.checksum import checksum_address
 from abiflow.operators.catalog import usable
 
-ADDRESS_RE = "^0[xX][0-9a-fA-F]{40}$"
+ADDRESS_RE = "^0x[0-9a-fA-F]{40}$"
 
 
 def match_key(col: Column | str) -> Column:

@@ -72,6 +72,27 @@ def _snapshot(df: DataFrame, out: str) -> DataFrame:
     return df.sparkSession.read.parquet(out)
 
 
+# DuckDB statement of upsert_abis with overwrite, used by the tests as an independent check.
+UPSERTED_REGISTRY_SQL = """
+WITH u AS (
+    SELECT CASE WHEN regexp_full_match(abi_key, '0x[0-9a-fA-F]{40}') THEN lower(abi_key) ELSE abi_key END AS m,
+           abi_key, abi_json, fetched_at
+    FROM abi_updates WHERE abi_json IS NOT NULL),
+win AS (
+    SELECT m, arg_max(abi_key, (fetched_at, abi_json)) AS update_key,
+           arg_max(abi_json, (fetched_at, abi_json)) AS new_json
+    FROM u GROUP BY m),
+r AS (
+    SELECT CASE WHEN regexp_full_match(abi_key, '0x[0-9a-fA-F]{40}') THEN lower(abi_key) ELSE abi_key END AS m,
+           abi_key, abi_json
+    FROM abi_registry)
+SELECT r.abi_key, CASE WHEN w.m IS NOT NULL THEN w.new_json ELSE r.abi_json END AS abi_json
+FROM r LEFT JOIN win w ON w.m = r.m
+UNION ALL
+SELECT w.update_key, w.new_json FROM win w WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.m = w.m)
+"""
+
+
 def upsert_abis(spark: SparkSession, root: str, overwrite: bool = True, out: str | None = None) -> DataFrame:
     """Merge fetched ABIs into the registry and write the result as a snapshot."""
     wh = Warehouse(spark, root)

@@ -13,6 +13,7 @@ CASES = [
     (jobs.resolve_beacons, jobs.BEACON_IMPLEMENTATIONS_SQL),
     (jobs.lookup_contract_abi, jobs.CONTRACT_ABI_LOOKUP_SQL),
     (jobs.missing_abis, jobs.MISSING_ABIS_SQL),
+    (jobs.upsert_abis, jobs.UPSERTED_REGISTRY_SQL),
     (jobs.distinct_contracts, jobs.CONTRACT_LOG_COUNTS_SQL),
     (jobs.join_tx_sender, jobs.LOGS_WITH_SENDER_SQL),
     (jobs.logs_without_transaction, jobs.LOGS_WITHOUT_TRANSACTION_SQL),
@@ -20,7 +21,7 @@ CASES = [
     (jobs.sender_activity, jobs.SENDER_ACTIVITY_SQL),
 ]
 
-TABLES = ["chain_logs", "chain_transactions", "watched_contracts", "proxy_storage", "beacon_answers", "abi_registry"]
+TABLES = ["chain_logs", "chain_transactions", "watched_contracts", "proxy_storage", "beacon_answers", "abi_registry", "abi_updates"]
 
 
 def _cell(v):
