@@ -29,7 +29,8 @@ _PLACE = np.uint64((1 << 30) - 1)
 _BYTE = ta.separated_by(b"")
 _ODD = np.random.default_rng(8).integers(1, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _KEYS = ["d1", "d2"]
-_ROW = "d1 bigint, d2 bigint, at int, low int, high int, core bigint, whole bigint"
+#: `at` (the fingerprint) and `high` are counted from `low`: small numbers take little room.
+_ROW = "d1 bigint, d2 bigint, low int, at int, high int, core bigint, whole bigint"
 
 
 def _window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,9 +101,10 @@ def _passages(part: np.ndarray, place: np.ndarray, low: np.ndarray, high: np.nda
 
 
 def _rows(piece: pa.RecordBatch, texts: ta.Texts, owner: np.ndarray, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-    places = [pa.array((x - texts.offsets[owner]).astype(np.int32)) for x in found[:3]]
+    at, low, high = found[:3]
+    places = [pa.array(x.astype(np.int32)) for x in (low - texts.offsets[owner], at - low, high - low)]
     keys = [piece.column(k).take(pa.array(owner)) for k in _KEYS]
-    return pa.RecordBatch.from_arrays([*keys, *places, *(pa.array(x.view(np.int64)) for x in found[3:])], names=[*_KEYS, "at", "low", "high", "core", "whole"])
+    return pa.RecordBatch.from_arrays([*keys, *places, *(pa.array(x.view(np.int64)) for x in found[3:])], names=[*_KEYS, "low", "at", "high", "core", "whole"])
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
@@ -111,18 +113,22 @@ def _stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def _settled(rows: DataFrame) -> DataFrame:
+def _settled(rows: DataFrame, last: bool = False) -> DataFrame:
     """Rows that occur twice (`twice`), and those that others agree with in the core only (`cut`).
 
     Of equal rows, those of one document stand for all when they are cut.
+    The `last` rows can't be cut.
     """
     rows = _stored(rows, "passages")
+    if last:
+        same = rows.groupBy("core", "whole").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+        return _stored(rows.join(same, ["core", "whole"]).select(*_KEYS, "low", "at", "high", F.lit(True).alias("twice"), F.lit(False).alias("cut")), "settled")
     same = rows.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min("d1").alias("stands"))
     kinds = same.groupBy("core").agg(F.count("*").alias("kinds"), F.sum("n").alias("all")).where("all > 1").drop("all")
     open_ = same.join(kinds, "core")
     return _stored(
         rows.join(open_, ["core", "whole"]).select(
-            *_KEYS, "at", "low", "high", (F.col("n") > 1).alias("twice"), ((F.col("kinds") > 1) & ((F.col("n") == 1) | (F.col("d1") == F.col("stands")))).alias("cut")
+            *_KEYS, "low", "at", "high", (F.col("n") > 1).alias("twice"), ((F.col("kinds") > 1) & ((F.col("n") == 1) | (F.col("d1") == F.col("stands")))).alias("cut")
         ).where("twice OR cut"),
         "settled",
     )
@@ -137,11 +143,12 @@ def _cut(source: DataFrame, settled: DataFrame, parts: Callable) -> DataFrame:
             lists = piece.column("runs")
             owner = np.repeat(np.arange(len(piece)), np.asarray(lists.value_lengths()))
             flat = lists.flatten()
-            place, low, high = (np.asarray(flat.field(c)).astype(np.int64) + texts.offsets[owner] for c in ("at", "low", "high"))
-            of, *found = parts(part, place, low, high)
+            low, at, high = (np.asarray(flat.field(c)).astype(np.int64) for c in ("low", "at", "high"))
+            low += texts.offsets[owner]
+            of, *found = parts(part, low + at, low, low + high)
             yield _rows(piece, texts, owner[of], found)
 
-    runs = settled.where("cut").groupBy(*_KEYS).agg(F.collect_set(F.struct("at", "low", "high")).alias("runs"))
+    runs = settled.where("cut").groupBy(*_KEYS).agg(F.collect_set(F.struct("low", "at", "high")).alias("runs"))
     some = source.join(checked_broadcast(settled.where("cut").select(*_KEYS).distinct()), _KEYS, "left_semi")
     return some.join(runs, _KEYS).select(*_KEYS, "text", "runs").mapInArrow(run, _ROW)
 
@@ -165,8 +172,8 @@ def repeated_spans(documents: DataFrame, id_column: str = "doc_id", text: str =
 
     runs = _settled(source.select(*_KEYS, "text").mapInArrow(run, _ROW))
     blocks = _settled(_cut(source, runs, _blocks))
-    single = _settled(_cut(source, blocks, _passages))
-    found = runs.union(blocks).union(single).where("twice").select(*_KEYS, "low", "high")
+    single = _settled(_cut(source, blocks, _passages), last=True)
+    found = runs.union(blocks).union(single).where("twice").select(*_KEYS, "low", (F.col("low") + F.col("high")).alias("high"))
     return source, found
 
 
