@@ -31,8 +31,7 @@ _CACHED_WORDS, _CACHED_LENGTH = 1_000_000, 48
 class WordTokenizer:
     """Token ids as little-endian uint32 bytes, with a cache of frequent words.
 
-    For tokenizers that lower-case, never join text across white space and
-    split letters from full stops and commas.
+    For tokenizers that never join text across a space or a line break.
     """
 
     def __init__(self, path: str):
@@ -42,15 +41,6 @@ class WordTokenizer:
         self._encode = Tokenizer.from_file(path).encode
         self._known: dict[str, bytes] = {"": b""}
 
-    def _learn(self, words: list[str]) -> None:
-        words = [word for word in words if word not in self._known]
-        found = self._encode("\n".join(words), add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        begins = np.cumsum([0, *(len(word) + 1 for word in words)])
-        cuts = (4 * np.searchsorted([start for start, _ in found.offsets], begins)).tolist()
-        for word, low, high in zip(words, cuts, cuts[1:]):
-            self._known[word] = ids[low:high]
-
     def __call__(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         known = self._known
@@ -60,26 +50,19 @@ class WordTokenizer:
                 known.clear()
                 known[""] = b""
                 new = [word for word in set(words) if word]
-            self._learn([*{part for word in new for part in _parts(word)} - {""}])
-            for word in new:
-                stem, stop = _parts(word)
-                known[word] = known[stem] + known[stop]
+            found = self._encode("\n".join(new), add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            begins = np.cumsum([0, *(len(word) + 1 for word in new)])
+            cuts = (4 * np.searchsorted([start for start, _ in found.offsets], begins)).tolist()
+            for word, low, high in zip(new, cuts, cuts[1:]):
+                known[word] = ids[low:high]
         ids = b"".join(map(known.__getitem__, words))
         for word in new:
             if len(word) > _CACHED_LENGTH:
-                known.pop(word, None)
-                known.pop(_parts(word)[0], None)
+                del known[word]
         return ids
 
 
-def _parts(word: str) -> tuple[str, str]:
-    """A word without its case and the stop after it, where they can't change its tokens."""
-    stem, stop = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-    if not stem.isalpha():
-        return word, ""
-    return stem.lower() if stem.isascii() else stem, stop
-
-
 _tokenizers: dict[str, WordTokenizer] = {}
 
 
