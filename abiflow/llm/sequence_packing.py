@@ -25,7 +25,7 @@ TOKENIZER = "word_bpe_49k.json"
 #: Appended to every document.
 END_ID = 0
 
-_CACHED_WORDS, _CACHED_LENGTH = 1_000_000, 48
+_CACHED_WORDS, _CACHED_LENGTH = 1_500_000, 48
 
 
 class WordTokenizer:
@@ -44,7 +44,7 @@ class WordTokenizer:
     def __call__(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         known = self._known
-        new = [word for word in set(words) if word not in known]
+        new = list(set(words).difference(known))
         if new:
             if len(known) > _CACHED_WORDS:
                 known.clear()
