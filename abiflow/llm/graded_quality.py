@@ -116,6 +116,7 @@ def learn(owner: np.ndarray, bucket: np.ndarray, value: np.ndarray, grade: np.nd
 def graded(
     documents: DataFrame,
     ratings: DataFrame,
+    texts: DataFrame | None = None,
     id_column: str = "doc_id",
     text: str = "text",
     grade: str = "grade",
@@ -124,8 +125,9 @@ def graded(
 ) -> DataFrame:
     """Predict the grade of every text from graded ones.
 
-    `ratings` has an id, a text and a grade from 0 upwards; about
-    `training_texts` of its rows are learned from.  One row per input row: the
+    `ratings` has an id and a grade from 0 upwards; about `training_texts` of
+    its rows are learned from, with their texts in `texts`, by default
+    `documents`.  One row per input row: the
     id, `expected_grade`, `p_at_least` (the probability of each grade above 0
     or a better one) and `kept`, whether grade `least`, by default the best,
     is more likely than not.
@@ -134,7 +136,7 @@ def graded(
     nothing is graded, the predictions are null and every text with a word is kept.
     """
     ship_package(documents.sparkSession)
-    ratings = ratings.select(F.col(id_column).alias("id"), F.col(text).cast("string").alias("text"), F.col(grade).cast("int").alias("grade")).dropna()
+    ratings = ratings.select(F.col(id_column).alias("id"), F.col(grade).cast("int").alias("grade")).dropna()
     every = max(1, ratings.count() // training_texts)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,8 +147,10 @@ def graded(
             lists = [pa.ListArray.from_arrays(ends, pa.array(x[order].astype(kind))) for x, kind in ((bucket, np.int32), (value, np.float32))]
             yield pa.RecordBatch.from_arrays([piece.column("grade"), *lists], names=["grade", "buckets", "shares"])
 
+    chosen = ratings.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0)
+    rated = (documents if texts is None else texts).select(F.col(id_column).alias("id"), F.col(text).cast("string").alias("text"))
     sample = (
-        ratings.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0)
+        rated.join(F.broadcast(chosen), "id").select("text", "grade").where("text IS NOT NULL")
         .mapInArrow(features, "grade int, buckets array<int>, shares array<float>").toArrow().combine_chunks()
     )
     source = documents.select(F.col(id_column).alias("id"), F.col(text).cast("string").alias("text"))
@@ -180,5 +184,5 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """
     documents, labels = table(spark, root, "documents"), table(spark, root, "labels")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    ratings = documents.where(~held_out()).select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
+    ratings = labels.where(~held_out()).select("doc_id", grade.alias("grade"))
     return graded(documents, ratings)

@@ -22,13 +22,13 @@ def test_grades_and_odd_rows(spark):
     text = lambda g: " ".join(pick.choices(words, k=40) + [("bad", "fair", "good")[g]] * 2)
     rated = spark.createDataFrame([(i, text(i % 3), i % 3) for i in range(900)], "doc_id long, text string, grade int")
     rows = [(1, text(0), 1), (2, text(1), 1), (3, text(2), 1), (3, None, 1), (None, "", 1), (4, "…", None)]
-    found = graded(spark.createDataFrame(rows, "doc_id long, text string, kept int"), rated).collect()
+    found = graded(spark.createDataFrame(rows, "doc_id long, text string, kept int"), rated, rated).collect()
     assert [r["kept"] for r in found] == [False, False, True, False, False, False]
     assert found[0]["expected_grade"] < found[1]["expected_grade"] < found[2]["expected_grade"]
     assert all(list(r["p_at_least"]) == sorted(r["p_at_least"], reverse=True) for r in found)
     frame = spark.createDataFrame(rows, "doc_id long, text string, kept int")
-    assert graded(frame.limit(0), rated).collect() == []
-    assert [r["kept"] for r in graded(frame, rated.limit(0)).collect()] == [True, True, True, False, False, False]
+    assert graded(frame.limit(0), rated, rated).collect() == []
+    assert [r["kept"] for r in graded(frame, rated.limit(0), rated).collect()] == [True, True, True, False, False, False]
 
 
 def test_held_out_accuracy(spark, data_root):
