@@ -35,8 +35,8 @@ def normalize_hex(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 def _integer_or_fail(name: str) -> Column:
     c = F.trim(F.col(name).cast("string"))
-    ok = c.rlike("^[+-]?[0-9]{1,18}$")
-    return F.when(ok, c.cast("long")).when(
+    value = F.when(c.rlike("^[+-]?[0-9]+$"), c.try_cast("long"))
+    return F.when(value.isNotNull(), value).when(
         F.col(name).isNull(), F.lit(None).cast("long")
     ).otherwise(
         F.raise_error(F.concat(F.lit(f"{name} is not a base-10 integer: "), F.col(name).cast("string")))

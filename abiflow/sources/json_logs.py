@@ -77,8 +77,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is good when it is one JSON object; blank when empty or all
     whitespace; anything else (truncated JSON, arrays, scalars) is malformed.
     """
-    j = F.from_json(F.col("line"), RAW_SCHEMA, _JSON_OPTS)
-    trimmed = F.trim(F.col("line"))
+    trimmed = F.btrim(F.col("line"), F.lit(" \t\n\x0b\x0c\r"))
+    j = F.from_json(trimmed, RAW_SCHEMA, _JSON_OPTS)
     obj = trimmed.startswith("{") & trimmed.endswith("}")
     kind = (
         F.when(trimmed == "", F.lit("blank"))
@@ -151,7 +151,7 @@ def typed_logs(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     ok_ints = F.lit(True)
     for c in ("log_index", "transaction_index", "block_number"):
-        ok_ints = ok_ints & F.coalesce(F.col(f"j.{c}").rlike(_INT) & (F.length(f"j.{c}") <= 18), F.lit(False))
+        ok_ints = ok_ints & F.coalesce(F.col(f"j.{c}").rlike(_INT), F.lit(False)) & F.col(f"j.{c}").try_cast("long").isNotNull()
     good = (
         (F.col("kind") == "good")
         & ok_ints
@@ -161,14 +161,14 @@ def typed_logs(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     flagged = parsed.withColumn("__good", good)
     logs = flagged.where("__good").select(
         "file",
-        F.col("j.log_index").cast("long").alias("log_index"),
+        F.col("j.log_index").try_cast("long").alias("log_index"),
         F.lower("j.transaction_hash").alias("transaction_hash"),
-        F.col("j.transaction_index").cast("long").alias("transaction_index"),
+        F.col("j.transaction_index").try_cast("long").alias("transaction_index"),
         F.lower("j.address").alias("address"),
         F.lower("j.data").alias("data"),
         F.transform("j.topics", lambda t: F.lower(t)).alias("topics"),
         parse_block_time(F.col("j.block_timestamp")).alias("block_timestamp"),
-        F.col("j.block_number").cast("long").alias("block_number"),
+        F.col("j.block_number").try_cast("long").alias("block_number"),
         F.lower("j.block_hash").alias("block_hash"),
         F.lower("j.msg_sender").alias("msg_sender"),
     )
