@@ -154,11 +154,7 @@ def layout_id(sig: str, inputs: list[EventInput]) -> str:
     a digest of the argument names (which name the table's columns)."""
     mask = "".join("1" if i.indexed else "0" for i in inputs)
     names = json.dumps([[i.name, _names(i.type)] for i in inputs], separators=(",", ":"))
-    return f"{sig}#{mask}#{hashlib.sha256(names.encode('utf-8')).hexdigest()[:8]}"
-
-
-def layout_digest(layout: str) -> str:
-    return hashlib.sha256(layout.encode("utf-8")).hexdigest()[:8]
+    return f"{sig}#{mask}#{hashlib.sha256(names.encode('utf-8')).hexdigest()}"
 
 
 # ---------------------------------------------------------------- output shape

@@ -185,11 +185,11 @@ def with_table_shape(df: DataFrame) -> DataFrame:
 
 
 def table_names(contract_catalog: DataFrame) -> DataFrame:
-    """Add table_name '{contract_name}_{event}', suffixed by a layout digest
-    when one ABI holds several layouts of the same event name."""
+    """Add table_name '{contract_name}_{event}', suffixed by the signature's
+    hash when one ABI holds several layouts of the same event name."""
     w = Window.partitionBy("address", "event")
     many = F.count(F.lit(1)).over(w) > 1
-    suffix = F.substring(F.col("topic0"), 3, 8)
+    suffix = F.substring(F.col("topic0"), 3, 64)
     base = F.concat_ws("_", F.col("contract_name"), F.col("event"))
     return contract_catalog.withColumn(
         "table_name", F.when(many, F.concat_ws("_", base, suffix)).otherwise(base)

@@ -405,6 +405,7 @@ def _walk(inputs: list[EventInput], comp: _Compiler) -> tuple[dict[int, Node], i
 
 
 _plan_cache: dict[tuple[str, str], "LayoutPlan"] = {}
+_plan_numbers = itertools.count()
 
 
 def compile_layout(inputs_json: str | list, layout: str = "") -> LayoutPlan:
@@ -412,7 +413,7 @@ def compile_layout(inputs_json: str | list, layout: str = "") -> LayoutPlan:
     if key in _plan_cache:
         return _plan_cache[key]
     inputs = parse_inputs(inputs_json)
-    tag = format(abs(hash(key)) % 10**10, "010d")
+    tag = next(_plan_numbers)
     guard = f"layout = {_str(layout)}" if layout else "true"
     vctx = _Ctx(values=True, guard=guard, prefix=f"__v{tag}_")
     fctx = _Ctx(values=False, guard=guard, prefix=f"__f{tag}_")

@@ -43,23 +43,22 @@ def with_reject_reason(prepared: DataFrame, plans: dict[str, dec.LayoutPlan]) ->
 
 
 def raise_on_reject(df: DataFrame) -> DataFrame:
-    """Fail the job at the first misfit (strict mode)."""
-    return df.withColumn(
-        "reason",
-        F.when(
-            F.col("reason").isNotNull(),
-            F.raise_error(
-                F.concat(
-                    F.lit("log does not fit its event ABI ("),
-                    F.col("reason"),
-                    F.lit("): "),
-                    F.col("transaction_hash"),
-                    F.lit(" #"),
-                    F.col("log_index").cast("string"),
-                )
-            ),
-        ),
+    """Fail the job at the first misfit (strict mode).
+
+    The error sits in a filter, so it is raised whatever columns are read.
+    """
+    error = F.raise_error(
+        F.concat_ws(
+            "",
+            F.lit("log does not fit its event ABI ("),
+            F.col("reason"),
+            F.lit("): "),
+            F.col("transaction_hash"),
+            F.lit(" #"),
+            F.col("log_index").cast("string"),
+        )
     )
+    return df.where(F.when(F.col("reason").isNotNull(), error.cast("boolean")).otherwise(F.lit(True)))
 
 
 def envelope(msg_sender: bool = True) -> list[Column]:

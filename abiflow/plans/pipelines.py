@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from abiflow.operators import labels, logs as lg
 from abiflow.plans import decoding, tables
 from abiflow.plans.warehouse import Warehouse
-from abiflow.session import fresh_dir
+from abiflow.session import fresh_dir, materialize
 from abiflow.sources import csv_logs, json_logs
 
 
@@ -204,10 +204,13 @@ def parse_labelled(
     and layout, time and sender from each transaction's first known log."""
     wh = Warehouse(spark, root)
     known = known_labelled(spark, labelled_csv)
-    ctx = lg.first_log_context(known)
-    staged = tables.stage(_relabel(wh, known), f"{out}/_staged")
-    tables.write_rejects(staged, f"{out}/rejects")
-    tables.write_tables(staged, wh.plans, f"{out}/tables", fmt=fmt, context=ctx)
+    # every layout's table joins the context: aggregate the labelled logs once
+    ctx = materialize(lg.first_log_context(known))
+    run = tables.new_run(out)
+    staged = tables.stage(_relabel(wh, known), f"{run}/_staged")
+    tables.write_rejects(staged, f"{run}/rejects")
+    tables.write_tables(staged, wh.plans, f"{run}/tables", fmt=fmt, context=ctx)
+    tables.publish(spark, out, run)
     return _table_report(staged, wh.plans, spark).select(
         "contract_name", "event", "signature", "table_name", F.col("decoded").alias("rows"), "columns"
     )
@@ -233,9 +236,11 @@ def logs_to_event_tables(spark: SparkSession, root: str, out: str | None = None,
     per contract and signature the decoded and rejected counts."""
     out = out or fresh_dir(spark, "event-tables")
     wh = Warehouse(spark, root)
-    staged = tables.stage(checked_chain_logs(wh), f"{out}/_staged")
-    tables.write_rejects(staged, f"{out}/rejects")
-    tables.write_tables(staged, wh.plans, f"{out}/tables", fmt=fmt)
+    run = tables.new_run(out)
+    staged = tables.stage(checked_chain_logs(wh), f"{run}/_staged")
+    tables.write_rejects(staged, f"{run}/rejects")
+    tables.write_tables(staged, wh.plans, f"{run}/tables", fmt=fmt)
+    tables.publish(spark, out, run)
     return tables.summary(staged).groupBy("address", "event", "signature").agg(
         F.sum("decoded").alias("decoded"), F.sum("rejected").alias("rejected")
     )
@@ -245,8 +250,10 @@ def sink_event_tables(spark: SparkSession, root: str, out: str | None = None) ->
     """The decoded logs written as CSV tables, one per contract and layout."""
     out = out or fresh_dir(spark, "event-csv")
     wh = Warehouse(spark, root)
-    staged = tables.stage(checked_chain_logs(wh), f"{out}/_staged")
-    tables.write_tables(staged, wh.plans, f"{out}/tables", fmt="csv")
+    run = tables.new_run(out)
+    staged = tables.stage(checked_chain_logs(wh), f"{run}/_staged")
+    tables.write_tables(staged, wh.plans, f"{run}/tables", fmt="csv")
+    tables.publish(spark, out, run)
     return _table_report(staged, wh.plans, spark).select(
         "contract_name", "signature", "table_name", F.col("decoded").alias("rows"), "column_names"
     )
@@ -257,8 +264,10 @@ def decode_full_abi_types(spark: SparkSession, root: str, out: str | None = None
     types, into per-layout Parquet tables; report each table's shape."""
     out = out or fresh_dir(spark, "full-types")
     wh = Warehouse(spark, root)
-    staged = tables.stage(checked_chain_logs(wh), f"{out}/_staged")
-    tables.write_tables(staged, wh.plans, f"{out}/tables", fmt="parquet")
+    run = tables.new_run(out)
+    staged = tables.stage(checked_chain_logs(wh), f"{run}/_staged")
+    tables.write_tables(staged, wh.plans, f"{run}/tables", fmt="parquet")
+    tables.publish(spark, out, run)
     return _table_report(staged, wh.plans, spark).select(
         "contract_name", "signature", "table_name", F.col("decoded").alias("rows"), "rejected", "column_names"
     )

@@ -86,19 +86,12 @@ class Warehouse:
         """chain_logs with every hex column in lower case."""
         return lg.normalize_hex(self.chain_logs)
 
-    @cached_property
-    def logs_with_sender(self) -> DataFrame:
-        return lg.with_sender(self.logs, self.transactions)
-
     def labelled(self, with_sender: bool = False, logs: DataFrame | None = None) -> DataFrame:
         """Logs labelled per contract; `logs` (for instance a stream) replaces chain_logs."""
-        if logs is None:
-            src = self.logs_with_sender if with_sender else self.logs
-        else:
-            src = lg.normalize_hex(logs)
-            if with_sender:
-                src = lg.with_sender(src, self.transactions)
-        return labels.label_by_contract(src, self.contract_catalog)
+        src = self.logs if logs is None else lg.normalize_hex(logs)
+        lab = labels.label_by_contract(src, self.contract_catalog)
+        # the sender comes last, so a filter on the label leaves fewer logs to shuffle
+        return lg.with_sender(lab, self.transactions) if with_sender else lab
 
     @cached_property
     def plans(self) -> dict:
