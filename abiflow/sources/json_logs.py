@@ -14,10 +14,13 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-RAW_SCHEMA = (
+from abiflow.operators.labels import checked_broadcast
+from abiflow.session import materialize
+
+RAW_FIELDS = (
     "log_index string, transaction_hash string, transaction_index string, address string, "
     "data string, topics array<string>, block_timestamp string, block_number string, "
-    "block_hash string, msg_sender string, _corrupt_record string"
+    "block_hash string, msg_sender string"
 )
 RAW_COLUMNS = [
     "log_index",
@@ -31,7 +34,12 @@ RAW_COLUMNS = [
     "block_hash",
     "msg_sender",
 ]
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_JSON_OPTS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+}
 
 
 def _glob_escape(text: str) -> str:
@@ -62,8 +70,7 @@ def read_lines(spark: SparkSession, path: str, suffix: str | None = None) -> Dat
     )
     w = Window.partitionBy("file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-    # one row per file split: its size is bounded by input bytes / split size
-    numbered = marked.join(F.broadcast(splits), ["file", "__block"])
+    numbered = marked.join(checked_broadcast(materialize(splits)), ["file", "__block"])
     return numbered.select(
         "file",
         (F.col("__before") + F.col("__id") - F.col("__first") + 1).alias("line_number"),
@@ -75,17 +82,28 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `j`, the parsed raw fields, and `kind`: good, blank or malformed.
 
     A line is good when it is one JSON object; blank when empty or all
-    whitespace; anything else (truncated JSON, arrays, scalars) is malformed.
+    whitespace; anything else (truncated JSON, arrays, scalars, NaN, two objects)
+    is malformed.
     """
     trimmed = F.btrim(F.col("line"), F.lit(" \t\n\x0b\x0c\r"))
-    j = F.from_json(trimmed, RAW_SCHEMA, _JSON_OPTS)
+    # read as the only element of an array, since the parser ignores what follows an object
+    parsed = F.from_json(
+        F.concat(F.lit('{"objects":['), trimmed, F.lit("]}")),
+        f"objects array<struct<{RAW_FIELDS}>>, _corrupt_record string",
+        _JSON_OPTS,
+    )
+    single = F.col("__parsed._corrupt_record").isNull() & (F.size("__parsed.objects") == 1)
     obj = trimmed.startswith("{") & trimmed.endswith("}")
     kind = (
         F.when(trimmed == "", F.lit("blank"))
-        .when(F.col("j").isNull() | F.col("j._corrupt_record").isNotNull() | ~obj, F.lit("malformed"))
-        .otherwise(F.lit("good"))
+        .when(single & obj, F.lit("good"))
+        .otherwise(F.lit("malformed"))
+    )
+    return (
+        lines.withColumn("__parsed", parsed)
+        .withColumns({"j": F.get("__parsed.objects", 0), "kind": kind})
+        .drop("__parsed")
     )
-    return lines.withColumn("j", j).withColumn("kind", kind)
 
 
 def raw_logs(parsed: DataFrame) -> DataFrame:
@@ -109,13 +127,12 @@ def json_rejects(spark: SparkSession, path: str, suffix: str | None = None, stri
         F.col("file").alias("shard"), "line_number", F.col("kind").alias("reason"), "line"
     )
     if strict:
-        out = out.withColumn(
-            "reason",
-            F.raise_error(
-                F.concat(F.lit("unreadable line in shard "), F.col("shard"), F.lit(" at line "),
-                         F.col("line_number").cast("string"))
-            ).cast("string"),
+        error = F.raise_error(
+            F.concat(F.lit("unreadable line in shard "), F.col("shard"), F.lit(" at line "),
+                     F.col("line_number").cast("string"))
         )
+        # in a filter, the error is raised whatever columns are read
+        out = out.where(F.when(F.col("reason") != "good", error.cast("boolean")).otherwise(F.lit(True)))
     return out
 
 

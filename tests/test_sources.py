@@ -64,3 +64,25 @@ def test_registry_documents_and_missing_path(spark):
     got = {r.abi_key: (r.entries) for r in registry_docs.read_abi_registry(spark, out).collect()}
     assert got == {"0xAbC": 1, "alias": None, "empty": 0}
     assert registry_docs.read_abi_registry(spark, out + "/nothing-here").count() == 0
+
+
+def test_a_good_line_holds_exactly_one_object(spark):
+    # made-up lines for the test
+    lines = {
+        '\t{"log_index":1}\t': "good",
+        '{"log_index":12345678901234567890,"address":"a]}"}': "good",
+        "{}": "good",
+        "\t \t": "blank",
+        '{"log_index":1}{"log_index":2}': "malformed",
+        '{"log_index":1},{"log_index":2}': "malformed",
+        '{"log_index":NaN}': "malformed",
+    }
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert {r.line: r.kind for r in json_logs.parse_lines(df).select("line", "kind").collect()} == lines
+
+
+def test_strict_reading_fails_under_count(spark):
+    out = fresh_dir(spark, "test-strict").removeprefix("file:")
+    _write(out, "shard.json", ["{}", "{"])
+    with pytest.raises(Exception, match="unreadable line in shard"):
+        json_logs.json_rejects(spark, out, strict=True).count()
