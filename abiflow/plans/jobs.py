@@ -526,8 +526,9 @@ def hex_binary_columns(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- tokens
 
 
-def _ledger(wh: Warehouse) -> DataFrame:
-    d = wh.decoded(TRANSFER, "110")
+def _ledger(wh: Warehouse, checksum: bool = False) -> DataFrame:
+    """The transfer ledger; totals need no checksum case, which costs a Python step over all logs."""
+    d = wh.decoded(TRANSFER, "110", checksum=checksum)
     if d is None:
         return wh.spark.createDataFrame(
             [],
@@ -539,7 +540,7 @@ def _ledger(wh: Warehouse) -> DataFrame:
 
 def token_transfer_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Every fungible token transfer with sender, recipient, exact amount and time."""
-    return _ledger(Warehouse(spark, root))
+    return _ledger(Warehouse(spark, root), checksum=True)
 
 
 def token_balances(spark: SparkSession, root: str) -> DataFrame:

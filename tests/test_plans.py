@@ -24,3 +24,10 @@ def test_count_queries_read_only_the_columns_they_need(spark, sf001):
     plan = _plan(jobs.distinct_contracts(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scan and all("ReadSchema: struct<address:string>" in line for line in scan)
+
+
+def test_balances_read_the_logs_once_and_stay_out_of_python(spark, sf001):
+    plan = _plan(jobs.token_balances(spark, sf001))
+    scans = [line for line in plan.split("== Initial Plan ==")[-1].splitlines() if "FileScan" in line and "chain_logs" in line]
+    assert len(scans) == 1
+    assert "ArrowEvalPython" not in plan

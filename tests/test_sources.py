@@ -86,3 +86,13 @@ def test_strict_reading_fails_under_count(spark):
     _write(out, "shard.json", ["{}", "{"])
     with pytest.raises(Exception, match="unreadable line in shard"):
         json_logs.json_rejects(spark, out, strict=True).count()
+
+
+def test_a_malformed_registry_document_is_named(spark):
+    out = fresh_dir(spark, "test-registry").removeprefix("file:")
+    _write(out, "good.json", ['{"0x01": []}'])
+    assert registry_docs.read_abi_registry(spark, out).count() == 1
+    # cut off on purpose for the test
+    _write(out, "broken.json", ['{"0x02": ['])
+    with pytest.raises(Exception, match="broken.json"):
+        registry_docs.read_abi_registry(spark, out).count()
