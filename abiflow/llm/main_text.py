@@ -23,6 +23,8 @@ _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 _TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption td th label".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = {"script", "style", "noscript", "template", "head", "title", "textarea", "select", "button", "svg", "iframe", "object"}
+#: Elements that can stand in a head; any other ends it, as text does.
+_IN_HEAD = {"html", "base", "basefont", "bgsound", "link", "meta", "title", "style", "script", "noscript", "noframes", "template"}
 #: Elements that end where one of these begins.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 _PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
@@ -43,6 +45,8 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             return self.handle_data(" ")
+        if tag == "body" or tag not in _IN_HEAD and self.tag[self._open[-1]] == "head":
+            self.handle_endtag("head")
         if tag not in _INLINE:
             self._block += 1
             for at in range(len(self._open) - 1, 0, -1):
@@ -83,6 +87,8 @@ class Page(HTMLParser):
         del self._open[at:]
 
     def handle_data(self, data: str) -> None:
+        if self.tag[self._open[-1]] == "head" and data.strip():
+            self.handle_endtag("head")
         if not self._unseen:
             self.text.append((self._open[-1], self._block, data))
 

@@ -33,6 +33,13 @@ def test_only_the_article_is_kept(other):
         assert extracted(default_model(), [f"<html><body>{html}</body></html>"]) == ["A & B\nFirst part, bold. More\nSecond <part>."]
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<p>", "<a name='top'></a>"])
+def test_a_head_may_lack_its_end(start):
+    head = "<html><head><meta charset='utf-8'><title>Unseen</title><noscript><img src='x'></noscript><script>var t;</script>\n"
+    assert extracted(default_model(), [head + start + ARTICLE]) == ["A & B\nFirst part, bold. More\nSecond <part>."]
+    assert "".join(text for _, _, text in Page(head + start + "Text").text).strip() == "Text"
+
+
 def test_odd_pages(spark):
     html = [None, "", "no markup", "<p>un<closed", "<" * 5000, "<div>" * 3000 + "deep", ARTICLE, ARTICLE]
     frame = spark.createDataFrame([(i // 2, None, h, 3) for i, h in enumerate(html)], "page_id long, url string, html string, text int")
