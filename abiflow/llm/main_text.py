@@ -36,7 +36,8 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.parent, self.depth, self.tag, self.named, self.main = [-1], [0], ["html"], [()], [0]
+        self.parent, self.depth, self.tag, self.named = [-1], [0], ["html"], [()]
+        self._label: dict[int, str] = {}
         self.text: list[tuple[int, int, str]] = []  # element, block, text
         self._open, self._block, self._unseen = [0], 0, 0
         self.feed(html)
@@ -60,12 +61,13 @@ class Page(HTMLParser):
             return
         above = self._open[-1]
         given = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "data-main")}
+        if "data-main" in given:
+            self._label[len(self.tag)] = given.pop("data-main")
         self._open.append(len(self.tag))
         self.parent.append(above)
         self.depth.append(self.depth[above] + 1)
         self.tag.append(tag)
-        self.main.append(int(given.pop("data-main", self.main[above])))
-        self.named.append(tuple({x.lower() for v in given.values() for x in _PARTS.findall(v[:200])}))
+        self.named.append(tuple({x.lower() for v in given.values() for x in _PARTS.findall(v)}))
         self._unseen += tag in _UNSEEN
 
     def handle_endtag(self, tag: str) -> None:
@@ -92,6 +94,14 @@ class Page(HTMLParser):
         if not self._unseen:
             self.text.append((self._open[-1], self._block, data))
 
+    @property
+    def main(self) -> list[int]:
+        """Whether each element is main, by the labels of a page to learn from."""
+        main = [0]
+        for i in range(1, len(self.tag)):
+            main.append(int(self._label.get(i, main[self.parent[i]])))
+        return main
+
     def features(self) -> list[list[str]]:
         """What the model sees of each element: names, size, links and punctuation."""
         size, linked, stops = ([0] * len(self.tag) for _ in range(3))

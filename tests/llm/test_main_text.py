@@ -40,6 +40,13 @@ def test_a_head_may_lack_its_end(start):
     assert "".join(text for _, _, text in Page(head + start + "Text").text).strip() == "Text"
 
 
+def test_attributes_of_real_pages():
+    """Pages may use data-main for their own ends, and have many class names."""
+    script = "<script data-main='js/main' src='require.js'></script><div data-main></div>"
+    assert extracted(default_model(), [script + ARTICLE]) == ["A & B\nFirst part, bold. More\nSecond <part>."]
+    assert "sidebar" in Page(f"<div class='{'x ' * 200}sidebar'>").named[1]
+
+
 def test_odd_pages(spark):
     html = [None, "", "no markup", "<p>un<closed", "<" * 5000, "<div>" * 3000 + "deep", ARTICLE, ARTICLE]
     frame = spark.createDataFrame([(i // 2, None, h, 3) for i, h in enumerate(html)], "page_id long, url string, html string, text int")
