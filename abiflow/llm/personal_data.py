@@ -30,9 +30,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+#: A token whose parts are joined by dots, one of them long, such as a JSON web token.
+_DOTTED = r"(?=[A-Za-z0-9_.-]*?[A-Za-z0-9_-]{12})[A-Za-z0-9_-]++(?:\.{1,2}[A-Za-z0-9_-]++)++"
 _CANDIDATES = {
-    "secret": re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_-]{12,}+={0,2}(?![A-Za-z0-9@.])"),
-    "local_phone": re.compile(r"(?<![0-9.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-])"),
+    "secret": re.compile(rf"(?<![A-Za-z0-9+/_.-])(?:{_DOTTED}|[A-Za-z0-9+/_-]{{12,}}+)={{0,2}}(?![A-Za-z0-9@]|\.[A-Za-z0-9])"),
+    "local_phone": re.compile(r"(?<![0-9.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-]|\.[A-Za-z0-9])"),
     "name": re.compile(r"(?<!\w)[A-Z][a-z]+\.? [A-Z][a-z]+(?: [A-Z][a-z]+)?(?!\w)"),
 }
 _FORMS = {
@@ -95,12 +97,14 @@ def votes(kind: str, text: str, start: int, end: int) -> tuple[int, ...]:
     """What each labeler says of a candidate: 0 no, 1 nothing, 2 yes."""
     value, before = text[start:end], text[max(0, start - 40) : start]
     words = [w.lower() for w in _WORD.findall(value if kind == "name" else before)]
-    form = _FORMS[kind].fullmatch(value) is not None
+    parts = value.split(".") if kind == "secret" else [value]
+    form = any(map(_FORMS[kind].fullmatch, parts))
     listed = any(w in _LISTED[kind] for w in words[-3:])
     context = _CONTEXT[kind].search(before) is not None
     if kind == "secret":
-        digits = any(map(str.isdigit, value))
-        return _vote(form, not digits), _vote(listed, False), _vote(context, False), _vote(digits and len(set(value)) >= 8, not digits)
+        longest = max(parts, key=len)
+        digits = any(map(str.isdigit, longest))
+        return _vote(form, not digits), _vote(listed, False), _vote(context, False), _vote(digits and len(set(longest)) >= 8, not digits)
     if kind == "local_phone":
         return _vote(form, not form), _vote(listed, False), _vote(context, False), 1
     return _vote(form, False), _vote(listed, not listed), _vote(context, before.rstrip()[-1:] in ("", ".", "!", "?")), 1
