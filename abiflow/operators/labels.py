@@ -9,7 +9,7 @@ of a hot contract.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from abiflow.operators import proxies
@@ -82,6 +82,27 @@ def label_by_contract(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     return _labelled(logs, catalog, ["address", "topic0"])
 
 
+def fill_from_shared(labelled: DataFrame, shared: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Give logs whose contract's own ABI lacks their event the definition of one shared ABI.
+
+    `contracts` has address, contract_name and own_events (names in its own
+    ABI).  Tables are named as in the contract's own catalog, with the address
+    for a contract without a name, and with the signature's hash where the
+    shared or the own ABI has another event of that name.
+    """
+    many = F.count(F.lit(1)).over(Window.partitionBy("event")) > 1
+    extra = shared.select("topic0", F.struct("event", "signature", "layout", many.alias("many")).alias("__shared"))
+    named = contracts.select(F.col("address").alias("__addr"), F.struct("contract_name", "own_events").alias("__contract"))
+    out = labelled.withColumn("__addr", F.lower("address"))
+    out = out.join(checked_broadcast(extra), "topic0", "left").join(checked_broadcast(named), "__addr", "left")
+    name = F.coalesce("__contract.contract_name", "__addr")
+    taken = F.col("__shared.many") | F.coalesce(F.array_contains("__contract.own_events", F.col("__shared.event")), F.lit(False))
+    table = F.concat_ws("_", name, "__shared.event", F.when(taken, F.substring("topic0", 3, 64)))
+    filled = {"event": F.col("__shared.event"), "signature": F.col("__shared.signature"), "layout": F.col("__shared.layout"), "contract_name": name, "table_name": table}
+    missing = F.col("layout").isNull() & F.col("__shared").isNotNull()
+    return out.withColumns({c: F.when(missing, v).otherwise(F.col(c)) for c, v in filled.items()}).drop("__addr", "__shared", "__contract")
+
+
 def label_columns(labelled: DataFrame) -> DataFrame:
     """The labelling result in its reporting form."""
     return labelled.select(

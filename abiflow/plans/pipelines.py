@@ -112,6 +112,9 @@ def label_shard_logs(spark: SparkSession, path: str, root: str) -> DataFrame:
     return labels.label_by_contract(typed_shard_logs(spark, path), wh.contract_catalog)
 
 
+#: Why a labelled log is rejected whose event no catalog at hand defines.
+NO_DEFINITION = "NO_DEFINITION"
+
 LABELLED_COLUMNS = [
     "file",
     "log_index",
@@ -164,10 +167,21 @@ def dedup_tx_context(spark: SparkSession, path: str, root: str) -> DataFrame:
     return lg.first_log_context(known_labelled(spark, f"{out}/labelled_csv"))
 
 
-def _relabel(wh: Warehouse, known: DataFrame) -> DataFrame:
-    """Recover each known log's layout from its contract's catalog."""
-    lab = labels.label_by_contract(known.drop("event"), wh.contract_catalog)
-    return decoding.with_reject_reason(decoding.prepare(lab), wh.plans)
+def layout_plans(wh: Warehouse, shared: DataFrame | None) -> dict:
+    """Plans of the contracts' own layouts and of those in the shared catalog."""
+    return wh.plans if shared is None else {**decoding.layout_plans(shared), **wh.plans}
+
+
+def relabel(wh: Warehouse, known: DataFrame, plans: dict, shared: DataFrame | None = None) -> DataFrame:
+    """Recover each known log's layout from its contract's catalog, or else from
+    the shared catalog that labelled it.  Every log stays: one that neither
+    defines is a reject."""
+    lab = labels.label_by_contract(known.withColumnRenamed("event", "__given"), wh.contract_catalog)
+    if shared is not None:
+        lab = labels.fill_from_shared(lab, shared, wh.contract_names)
+    lab = lab.withColumn("event", F.col("__given")).drop("__given")
+    checked = decoding.with_reject_reason(decoding.prepare(lab), plans)
+    return checked.withColumn("reason", F.when(F.col("layout").isNull(), NO_DEFINITION).otherwise(F.col("reason")))
 
 
 def join_tx_context(spark: SparkSession, path: str, root: str) -> DataFrame:
@@ -176,7 +190,7 @@ def join_tx_context(spark: SparkSession, path: str, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     known = known_labelled(spark, f"{out}/labelled_csv")
     ctx = lg.first_log_context(known)
-    fitting = _relabel(wh, known).where(F.col("reason").isNull())
+    fitting = relabel(wh, known, wh.plans).where(F.col("reason").isNull())
     j = fitting.join(ctx, F.lower(fitting["transaction_hash"]) == ctx["transactionHash"], "inner")
     return j.select(
         "transactionHash",
@@ -198,20 +212,25 @@ def _table_report(staged: DataFrame, plans: dict, spark: SparkSession) -> DataFr
 
 
 def parse_labelled(
-    spark: SparkSession, labelled_csv: str, root: str, out: str, fmt: str = "csv"
+    spark: SparkSession, labelled_csv: str, root: str, out: str, fmt: str = "csv", abi_key: str | None = None
 ) -> DataFrame:
     """Stage two over a labelled-logs CSV: decode into one table per contract
-    and layout, time and sender from each transaction's first known log."""
+    and layout, time and sender from each transaction's first known log.
+
+    `abi_key` names the shared ABI that labelled the logs, if one did; it
+    defines the events that a contract's own ABI lacks."""
     wh = Warehouse(spark, root)
+    shared = wh.shared_catalog(abi_key) if abi_key is not None else None
+    plans = layout_plans(wh, shared)
     known = known_labelled(spark, labelled_csv)
     # every layout's table joins the context: aggregate the labelled logs once
     ctx = materialize(lg.first_log_context(known))
     run = tables.new_run(out)
-    staged = tables.stage(_relabel(wh, known), f"{run}/_staged")
+    staged = tables.stage(relabel(wh, known, plans, shared), f"{run}/_staged")
     tables.write_rejects(staged, f"{run}/rejects")
-    tables.write_tables(staged, wh.plans, f"{run}/tables", fmt=fmt, context=ctx)
+    tables.write_tables(staged, plans, f"{run}/tables", fmt=fmt, context=ctx)
     tables.publish(spark, out, run)
-    return _table_report(staged, wh.plans, spark).select(
+    return _table_report(staged, plans, spark).select(
         "contract_name", "event", "signature", "table_name", F.col("decoded").alias("rows"), "columns"
     )
 

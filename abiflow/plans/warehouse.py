@@ -73,6 +73,16 @@ class Warehouse:
         is read for its size, for the layouts to compile, and by the join."""
         return materialize(labels.contract_catalog(self.watched, self.registry, self.storage, self.beacons))
 
+    @cached_property
+    def contract_names(self) -> DataFrame:
+        """Every watched contract's name and the event names of its own ABI."""
+        own = self.contract_catalog.groupBy("address").agg(F.collect_set("event").alias("own_events"))
+        return materialize(proxies.contracts(self.watched).select("address", "contract_name").join(own, "address", "left"))
+
+    def shared_catalog(self, abi_key: str) -> DataFrame:
+        """The labelling catalog of one registry key, computed once."""
+        return materialize(labels.shared_catalog(self.registry, abi_key))
+
     @cached_property
     def effective(self) -> DataFrame:
         return proxies.effective_abis(self.watched, self.registry, self.storage, self.beacons)

@@ -5,8 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from abiflow.operators import labels, logs as lg
 from abiflow.plans import jobs, pipelines, tables
 from abiflow.plans.warehouse import Warehouse
+from abiflow.sources import csv_logs
 from abiflow.streaming import jobs as streams
 
 
@@ -49,6 +51,37 @@ def test_a_rerun_with_fewer_events_leaves_no_old_table(spark, sf001, tmp_path):
     assert len(found) == sum(r.address == address for r in first) < len(first)
 
 
+def test_every_log_that_a_shared_abi_labels_is_written_or_rejected(spark, sf001, tmp_path):
+    wh, key = Warehouse(spark, sf001), "std-token-abi"
+    logs = lg.with_sender(wh.logs, wh.transactions).withColumn("file", F.lit("a.json"))
+    labelled = labels.label_shared(logs, labels.shared_catalog(wh.registry, key)).select(*pipelines.LABELLED_COLUMNS)
+    csv_logs.write_logs_csv(labelled.coalesce(2), f"{tmp_path}/csv")
+    known = labelled.where("event <> 'Unknown'").count()
+
+    # made up for the test: all other ABIs have one event, a Transfer that no log has; a contract isn't watched
+    other = '[{"type":"event","name":"Transfer","anonymous":false,"inputs":[{"name":"x","type":"uint8","indexed":false}]}]'
+    root = tmp_path / "root"
+    os.makedirs(root)
+    for name in os.listdir(sf001):
+        if name not in ("abi_registry.parquet", "watched_contracts.parquet"):
+            os.symlink(os.path.join(sf001, name), root / name)
+    wh.registry.withColumn("abi_json", F.when(F.col("abi_key") == key, F.col("abi_json")).otherwise(other)).write.parquet(f"{root}/abi_registry.parquet")
+    unwatched = labelled.where("event = 'Transfer'").agg(F.min(F.lower("address"))).first()[0]
+    wh.watched.where(F.lower("address") != unwatched).write.parquet(f"{root}/watched_contracts.parquet")
+
+    def parsed(abi_key, out):
+        rows = streams.parse_all_events_chunked(spark, f"{tmp_path}/csv", str(root), out, f"{out}/checkpoint", abi_key=abi_key).collect()
+        rejects = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/rejects")
+        assert sum(r.rows for r in rows) + rejects.count() == known
+        return rows, rejects.where(F.col("reason") == pipelines.NO_DEFINITION).count()
+
+    rows, undefined = parsed(key, f"{tmp_path}/out")
+    assert undefined == 0 and unwatched in {r.contract_name for r in rows} and len({r.table_name for r in rows}) == len(rows) > 1
+    batch = pipelines.parse_labelled(spark, f"{tmp_path}/csv", str(root), f"{tmp_path}/batch", abi_key=key).collect()
+    assert sorted(batch) == sorted(rows)
+    assert parsed(None, f"{tmp_path}/alone")[1] > 0
+
+
 def test_strict_decoding_fails_under_count(spark, sf001):
     assert jobs.decode_rejects(spark, sf001).count() > 0
     with pytest.raises(Exception, match="does not fit its event ABI"):
