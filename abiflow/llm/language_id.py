@@ -122,9 +122,10 @@ def best_labels(scores: np.ndarray, count: np.ndarray, switch: float) -> np.ndar
     order = np.argsort(-count, kind="stable")
     first = (np.cumsum(count) - count)[order]
     active = np.searchsorted(-count[order], -np.arange(count.max(initial=0)), "left")
-    came = np.zeros(scores.shape, np.int8)
+    kind = np.min_scalar_type(scores.shape[1])
+    came = np.zeros(scores.shape, kind)
     total = np.zeros((len(count), scores.shape[1]), np.float32)
-    stay = np.arange(scores.shape[1], dtype=np.int8)
+    stay = np.arange(scores.shape[1], dtype=kind)
     for step, n in enumerate(active):
         now, rows = total[:n], first[:n] + step
         best = now.argmax(axis=1)

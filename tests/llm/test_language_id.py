@@ -18,6 +18,13 @@ def test_best_labels_equal_trying_every_path():
         at += n
 
 
+def test_best_labels_of_many_languages():
+    for languages in (100, 200, 300, 70_000):
+        scores = np.zeros((4, languages), np.float32)
+        scores[:2, languages - 1] = scores[2:, languages - 2] = 9
+        assert best_labels(scores, np.array([4]), 1.5).tolist() == [languages - 1] * 2 + [languages - 2] * 2
+
+
 EN = "the quick brown fox jumps over the lazy dog while the children were watching from their window "
 DE = "der schnelle braune Fuchs springt über den faulen Hund und die Kinder schauen aus ihrem Fenster zu "
 RU = "быстрая лисица прыгает через ленивую собаку пока дети смотрят из окна "
