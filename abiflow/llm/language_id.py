@@ -24,7 +24,8 @@ SCRIPT_SHARE = 0.01
 UNDETERMINED = "und"
 
 _BUCKETS = 1 << 15
-_BATCH_BYTES = 8 << 20
+#: Texts whose best labels are found together, and bytes whose features are.
+_BATCH_BYTES, _FEATURE_BYTES = 4 << 20, 1 << 19
 #: First bytes (UTF-8) of the letters of each script; others are one script of their own.
 _SCRIPTS = {
     "latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xCA)],
@@ -87,7 +88,7 @@ def learn(labelled: DataFrame, text: str, language: str) -> Model:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             lowered = pa.RecordBatch.from_arrays([_lowered(batch.column("text")), batch.column("lang")], names=["text", "lang"])
-            for piece, texts in ta.slices(iter([lowered]), "text"):
+            for piece, texts in ta.slices(iter([lowered]), "text", _FEATURE_BYTES):
                 found, bucket = _features(texts)
                 inside = np.flatnonzero(_LETTER[texts.data])
                 named = np.array(piece.column("lang").to_pylist(), object)[texts.owner(inside)]
@@ -148,7 +149,7 @@ def _label(model: Model, batch: pa.RecordBatch, switch: float) -> list[pa.Array]
     """Language, score and spans of each text of the batch."""
     lowered = pa.RecordBatch.from_arrays([_lowered(batch.column("text"))], names=["text"])
     owners, scores, sizes, places, done = [], [], [], [], 0
-    for piece, texts in ta.slices(iter([lowered]), "text"):
+    for piece, texts in ta.slices(iter([lowered]), "text", _FEATURE_BYTES):
         found, score = model.word_scores(texts)
         characters = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
         start, end = characters[found.start], characters[found.end]
@@ -180,6 +181,7 @@ def identified_languages(
     language: str = "lang",
     switch: float = SWITCH,
     training_texts: int = TRAINING_TEXTS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Predict the main language of every text, and the spans of each language in it.
 
@@ -191,7 +193,9 @@ def identified_languages(
     One row per input row: the id, `lang_pred` (the language of most letters),
     `score` (its share of them) and `spans` (language, first character and end
     of each stretch).  A null text, or one without a letter, is `und` with
-    score 0 and no spans; so is every text when nothing is labelled.
+    score 0 and no spans; so is every text when nothing is labelled.  Columns
+    of `documents` named in `carry` come along under `carried`, so that no join
+    is needed to go on with the rows.
     """
     ship_package(documents.sparkSession)
     labelled = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
@@ -201,21 +205,26 @@ def identified_languages(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece, _ in ta.slices(iter([batch]), "text", _BATCH_BYTES):
-                yield pa.RecordBatch.from_arrays([piece.column("id"), *_label(model, piece, switch)], names=["id", "lang", "score", "spans"])
+                yield pa.RecordBatch.from_arrays([piece.column("id"), *_label(model, piece, switch), piece.column("carried")], names=names)
 
-    source = documents.select(F.col(id_column).alias("id"), F.col(text).cast("string").alias("text"))
+    names = ["id", "lang", "score", "spans", "carried"]
+    carried = F.struct(*(F.col(c) for c in carry)) if carry else F.lit(None).cast("boolean")
+    source = documents.select(F.col(id_column).alias("id"), F.col(text).cast("string").alias("text"), carried.alias("carried"))
+    rest = ["carried"] if carry else []
     if not model.languages:
         spans = F.array().cast("array<struct<lang: string, start: bigint, end: bigint>>")
-        return source.select(F.col("id").alias(id_column), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), spans.alias("spans"))
+        return source.select(F.col("id").alias(id_column), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), spans.alias("spans"), *rest)
     kind = source.schema["id"].dataType.simpleString()
     lettered = source.withColumn("text", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")))
-    found = lettered.mapInArrow(run, f"id {kind}, lang string, score double, spans array<struct<lang: string, start: bigint, end: bigint>>")
+    extra = source.schema["carried"].dataType.simpleString()
+    found = lettered.mapInArrow(run, f"id {kind}, lang string, score double, spans array<struct<lang: string, start: bigint, end: bigint>>, carried {extra}")
     nothing = F.size("spans") == 0
     return found.select(
         F.col("id").alias(id_column),
         F.when(nothing, UNDETERMINED).otherwise(F.col("lang")).alias("lang_pred"),
         F.when(nothing, 0.0).otherwise(F.col("score")).alias("score"),
         "spans",
+        *rest,
     )
 
 

@@ -25,7 +25,8 @@ TOKENIZER = "word_bpe_49k.json"
 #: Appended to every document.
 END_ID = 0
 
-_CACHED_WORDS, _CACHED_LENGTH = 1_500_000, 48
+#: Words whose ids a task remembers (about 60 MB), and the longest of them.
+_CACHED_WORDS, _CACHED_LENGTH = 400_000, 48
 
 
 class WordTokenizer:
@@ -39,6 +40,10 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._encode = Tokenizer.from_file(path).encode
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the cache: workers outlive their tasks."""
         self._known: dict[str, bytes] = {"": b""}
 
     def __call__(self, text: str) -> bytes:
@@ -47,8 +52,8 @@ class WordTokenizer:
         new = list(set(words).difference(known))
         if new:
             if len(known) > _CACHED_WORDS:
-                known.clear()
-                known[""] = b""
+                self.forget()
+                known = self._known
                 new = [word for word in set(words) if word]
             found = self._encode("\n".join(new), add_special_tokens=False)
             ids = np.array(found.ids, "<u4").tobytes()
@@ -133,6 +138,7 @@ def tokenized_pieces(documents: DataFrame, id_column: str, text: str, capacity:
                     [batch.column("id").take(columns["row"]), columns["piece"].cast(pa.int32()), *(columns[c] for c in names[2:])],
                     names=["id", *names[1:]],
                 )
+        encode.forget()
 
     source = documents.select(F.col(id_column).alias("id"), F.col(text).cast("string").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
