@@ -10,14 +10,12 @@ the Solidity ABI encoding:
   ones behind byte offsets counted from the start of the enclosing tuple or
   array body;
 * arrays become ``transform`` over ``array_repeat`` (never ``sequence``,
-  which counts down for an empty range), with every offset and length checked
-  against the data length before an array is built.
+  which counts down for an empty range).
 
 Each head word and each dynamic start is computed once: at the top level as
 a column of a preceding projection (so the whole stage stays in generated
-code), inside array bodies through a one-element ``transform`` binding.  The
-tree is compiled twice, for values and for faults; a fault is the priority
-of the first misfit reason (see REASONS), combined with ``least``.  No
+code), inside array bodies through a one-element ``transform`` binding.  Only
+logs that fit their layout (see abiflow.operators.misfits) are decoded.  No
 Python runs per log.
 """
 
@@ -27,68 +25,40 @@ import itertools
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abiflow.functions import wideint
 from abiflow.functions.abi_types import AbiType, EventInput, _flat_components, arg_columns, parse_inputs, spark_type
+from abiflow.operators import misfits
+from abiflow.operators.misfits import BIN, DLEN, small, small_ok, with_data_columns, word
 
-BIN = "__data_bin"
-DLEN = "__data_len"
-# Misfit reasons in priority order: the first that applies is reported.
-REASONS = ["BAD_HEX", "TOPIC_COUNT", "SHORT_DATA", "BAD_OFFSET", "BAD_PADDING", "BAD_UTF8"]
-_OFFSET, _PADDING, _UTF8 = 4, 5, 6
-_MAX_POS = 2**31 - 64  # byte positions beyond this cannot lie in a payload
-_DATA_HEX = "^0[xX]([0-9a-fA-F]{2})*$"
-_TOPIC_HEX = "^0[xX][0-9a-fA-F]{64}$"
-_BOUND = re.compile(r"`(__[vf][0-9]+_[0-9]+)`")
+_BOUND = re.compile(r"`(__v[0-9]+_[0-9]+)`")
 
 
 def _str(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _zeros(text: str, n: int) -> str:
-    return "true" if n == 0 else f"({text} = '{'0' * n}')"
-
-
-def _least(*faults: str | None) -> str | None:
-    fs = [f for f in faults if f]
-    if not fs:
-        return None
-    return fs[0] if len(fs) == 1 else "least(" + ", ".join(fs) + ")"
-
-
-def _when(cond: str, rank: int) -> str:
-    return f"CASE WHEN coalesce({cond}, true) THEN {rank} END"
-
-
 def _dec(value: int) -> str:
     return f"CAST('{value}' AS DECIMAL({len(str(value))},0))"
 
 
-def with_data_columns(df: DataFrame) -> DataFrame:
-    """Add the payload as bytes and its length; null bytes when data is not hex."""
-    return df.withColumns(
-        {BIN: F.expr(f"CASE WHEN data RLIKE '{_DATA_HEX}' THEN unhex(substring(data, 3)) END")}
-    ).withColumn(DLEN, F.expr(f"CAST(octet_length({BIN}) AS BIGINT)"))
-
-
 @dataclass
 class Node:
-    """A decoded node: its value (values mode) or fault rank (faults mode)."""
+    """A decoded node: its value, its leaves (tuples) or its word (wide integers)."""
 
     value: str | None = None
-    fault: str | None = None
     children: list["Node"] | None = None  # tuples
     wide: tuple[str, bool] | None = None  # (hex word, signed) for text conversion
 
 
 @dataclass
-class _Ctx:
-    values: bool
-    guard: str
+class _Compiler:
+    """Writes the values of one layout; `pre` collects what is computed once."""
+
     prefix: str
     pre: list[tuple[str, str]] = field(default_factory=list)
     counter: itertools.count = field(default_factory=itertools.count)
@@ -96,93 +66,40 @@ class _Ctx:
     def let(self, sql: str, body: Callable[[str], str | None], depth: int) -> str | None:
         """Evaluate `sql` once and pass its name to `body`."""
         if depth == 0:
-            name = f"{self.prefix}{next(self.counter)}"
-            self.pre.append((name, f"CASE WHEN {self.guard} THEN {sql} END"))
-            return body(f"`{name}`")
+            return body(self.bind(sql, 0))
         var = f"lv{next(self.counter)}"
-        inner = body(var)
-        if inner is None:
-            return None
-        return f"transform(array({sql}), {var} -> {inner})[0]"
-
+        return f"transform(array({sql}), {var} -> {body(var)})[0]"
 
-def _word(pos: str) -> str:
-    return (
-        f"lower(hex(substring({BIN}, CASE WHEN {pos} >= 0 AND {pos} < {_MAX_POS} "
-        f"THEN CAST({pos} + 1 AS INT) END, 32)))"
-    )
-
-
-def _small_ok(w: str) -> str:
-    return _zeros(f"substring({w}, 1, 50)", 50)
-
-
-def _small(w: str) -> str:
-    return f"CAST(conv(substring({w}, 51, 14), 16, 10) AS BIGINT)"
-
-
-class _Compiler:
-    def __init__(self, ctx: _Ctx) -> None:
-        self.ctx = ctx
-        self.values = ctx.values
+    def bind(self, sql: str, depth: int) -> str:
+        if depth > 0:
+            return f"({sql})"
+        name = f"{self.prefix}{next(self.counter)}"
+        self.pre.append((name, sql))
+        return f"`{name}`"
 
     # -- elementary -------------------------------------------------------------
     def leaf(self, t: AbiType, w: str, depth: int) -> Node:
-        if not self.values:
-            return Node(fault=_when(_bad_padding(t, w), _PADDING))
         v = _value(t, w, depth > 0)
-        if v is None:
-            return Node(wide=(w, t.kind == "int"))
-        return Node(value=v)
+        return Node(wide=(w, t.kind == "int")) if v is None else Node(value=v)
 
     def leaf_at(self, t: AbiType, pos: str, depth: int) -> Node:
-        holder: dict[str, Node] = {}
-
-        def body(w: str) -> str | None:
-            n = self.leaf(t, w, depth)
-            holder["n"] = n
-            return n.fault if not self.values else n.value
-
-        out = self.ctx.let(_word(pos), body, depth)
-        n = holder["n"]
-        if n.wide is not None:
-            return n  # top level only: the word is already a bound column
-        return Node(value=out) if self.values else Node(fault=out)
+        if depth == 0:
+            return self.leaf(t, self.bind(word(pos), 0), 0)
+        return Node(value=self.let(word(pos), lambda w: self.leaf(t, w, depth).value, depth))
 
     # -- data section -------------------------------------------------------------
     def decode(self, t: AbiType, pos: str, base: str, depth: int) -> Node:
         if not t.dynamic:
             return self.inline(t, pos, depth)
-        holder: dict[str, Node] = {}
-
-        def with_word(w: str) -> str | None:
-            def with_start(start: str) -> str | None:
-                n = self.tail(t, start, depth)
-                holder["n"] = n
-                return n.fault if not self.values else n.value
-
-            if not self.values:
-                inner = self.ctx.let(f"{base} + {_small(w)}", with_start, depth)
-                return _least(_when(f"NOT {_small_ok(w)}", _OFFSET), inner)
-            return self.ctx.let(f"{base} + {_small(w)}", with_start, depth)
-
-        if t.kind == "tuple" and self.values:
+        if t.kind == "tuple":
             # a dynamic tuple's leaves are separate columns: bind its start once
-            w_name = self._bind_word(pos, depth)
-            start = self._bind(f"{base} + {_small(w_name)}", depth)
+            start = self.bind(f"{base} + {small(self.bind(word(pos), depth))}", depth)
             return self.tail(t, start, depth)
-        out = self.ctx.let(_word(pos), with_word, depth)
-        return Node(value=out) if self.values else Node(fault=out)
 
-    def _bind(self, sql: str, depth: int) -> str:
-        if depth > 0:
-            return f"({sql})"
-        got: dict[str, str] = {}
-        self.ctx.let(sql, lambda name: got.setdefault("n", name), 0)
-        return got["n"]
+        def with_word(w: str) -> str | None:
+            return self.let(f"{base} + {small(w)}", lambda start: self.tail(t, start, depth).value, depth)
 
-    def _bind_word(self, pos: str, depth: int) -> str:
-        return self._bind(_word(pos), depth)
+        return Node(value=self.let(word(pos), with_word, depth))
 
     def inline(self, t: AbiType, pos: str, depth: int) -> Node:
         if t.kind == "tuple":
@@ -193,11 +110,9 @@ class _Compiler:
             n = t.length or 0
             if n <= 32:
                 elems = [self.inline(elem, f"({pos} + {i * hs})", max(depth, 1)) for i in range(n)]
-                if self.values:
-                    if not elems:
-                        return Node(value=f"CAST(array() AS ARRAY<{_elem_sql(elem)}>)")
-                    return Node(value="array(" + ", ".join(_value_of(e, elem) for e in elems) + ")")
-                return Node(fault=_least(*[e.fault for e in elems]))
+                if not elems:
+                    return Node(value=f"CAST(array() AS ARRAY<{_elem_sql(elem)}>)")
+                return Node(value="array(" + ", ".join(_value_of(e, elem) for e in elems) + ")")
             return self.array_body(elem, pos, str(n), "true", depth)
         return self.leaf_at(t, pos, depth)
 
@@ -207,84 +122,40 @@ class _Compiler:
         for _, ct in t.components:
             children.append(self.decode(ct, f"({start} + {offset})", base, depth))
             offset += 32 * ct.head_words
-        fault = None if self.values else _least(*[c.fault for c in children])
-        return Node(fault=fault, children=children)
+        return Node(children=children)
 
     def tail(self, t: AbiType, start: str, depth: int) -> Node:
         if t.kind in ("string", "bytes"):
             def with_len(w: str) -> str | None:
-                length = _small(w)
-                padded = f"(({length} + 31) div 32) * 32"
-                fits = f"({_small_ok(w)} AND {start} + 32 + {padded} <= {DLEN})"
+                length = small(w)
+                fits = f"({small_ok(w)} AND {start} + 32 + (({length} + 31) div 32) * 32 <= {DLEN})"
                 raw = f"CASE WHEN {fits} THEN substring({BIN}, CAST({start} + 33 AS INT), CAST({length} AS INT)) END"
-                if self.values:
-                    return raw if t.kind == "bytes" else f"CAST({raw} AS STRING)"
-                pad = (
-                    f"CASE WHEN {fits} THEN substring({BIN}, CAST({start} + 33 + {length} AS INT), "
-                    f"CAST({padded} - {length} AS INT)) END"
-                )
-                faults = [_when(f"NOT {fits}", _OFFSET), f"CASE WHEN NOT hex({pad}) RLIKE '^0*$' THEN {_PADDING} END"]
-                if t.kind == "string":
-                    faults.append(f"CASE WHEN NOT is_valid_utf8(CAST({raw} AS STRING)) THEN {_UTF8} END")
-                return _least(*faults)
-
-            out = self.ctx.let(_word(start), with_len, depth)
-            return Node(value=out) if self.values else Node(fault=out)
+                return raw if t.kind == "bytes" else f"CAST({raw} AS STRING)"
+
+            return Node(value=self.let(word(start), with_len, depth))
         if t.kind == "array":
             elem: AbiType = t.elem
             hs = 32 * elem.head_words if not elem.dynamic else 32
             if t.length is None:
-                holder: dict[str, str | None] = {}
-
                 def with_count(w: str) -> str | None:
                     body = f"({start} + 32)"
-                    n = _small(w)
-                    fits = f"({_small_ok(w)} AND {DLEN} >= {body} AND {n} <= ({DLEN} - {body}) div {max(hs, 1)})"
-                    node = self.array_body(elem, body, n, fits, depth)
-                    holder["v"] = node.value if self.values else node.fault
-                    return holder["v"]
-
-                out = self.ctx.let(_word(start), with_count, depth)
-                return Node(value=out) if self.values else Node(fault=out)
+                    n = small(w)
+                    fits = f"({small_ok(w)} AND {DLEN} >= {body} AND {n} <= ({DLEN} - {body}) div {max(hs, 1)})"
+                    return self.array_body(elem, body, n, fits, depth).value
+
+                return Node(value=self.let(word(start), with_count, depth))
             fits = f"({DLEN} >= {start} AND {t.length} <= ({DLEN} - {start}) div {max(hs, 1)})"
             return self.array_body(elem, start, str(t.length), fits, depth)
         if t.kind == "tuple":
-            d = self.tuple_at(t, start, start, depth)
-            if not self.values:
-                size = 32 * sum(ct.head_words for _, ct in t.components)
-                d.fault = _least(_when(f"NOT ({start} + {size} <= {DLEN})", _OFFSET), d.fault)
-            return d
+            return self.tuple_at(t, start, start, depth)
         raise ValueError(f"not a dynamic type: {t.canonical}")
 
     def array_body(self, elem: AbiType, body: str, n: str, fits: str, depth: int) -> Node:
         hs = 32 * elem.head_words if not elem.dynamic else 32
-        x, i = f"lx{next(self.ctx.counter)}", f"li{next(self.ctx.counter)}"
-        count = f"CAST(CASE WHEN coalesce({fits}, false) THEN {n} ELSE 0 END AS INT)"
-        seq = f"array_repeat(0, {count})"
-        pos = f"({body} + CAST({i} AS BIGINT) * {hs})"
-        node = self.decode(elem, pos, body, depth + 1)
-        if self.values:
-            return Node(value=f"transform({seq}, ({x}, {i}) -> {_value_of(node, elem)})")
-        inner = node.fault
-        worst = f"array_min(transform({seq}, ({x}, {i}) -> {inner}))" if inner else None
-        return Node(fault=_least(_when(f"NOT {fits}", _OFFSET), worst))
-
-
-def _bad_padding(t: AbiType, w: str) -> str:
-    k = t.kind
-    if k == "address":
-        return f"NOT {_zeros(f'substring({w}, 1, 24)', 24)}"
-    if k == "bool":
-        return f"NOT ({_zeros(f'substring({w}, 1, 63)', 63)} AND substring({w}, 64, 1) IN ('0', '1'))"
-    if k in ("bytesN", "function"):
-        n = 24 if k == "function" else t.bits
-        return f"NOT {_zeros(f'substring({w}, {2 * n + 1}, {64 - 2 * n})', 64 - 2 * n)}"
-    pad = 64 - t.bits // 4
-    if k in ("uint", "ufixed"):
-        return f"NOT {_zeros(f'substring({w}, 1, {pad})', pad)}"
-    if k in ("int", "fixed"):
-        return "false" if pad == 0 else f"NOT ({w} RLIKE '^(0{{{pad}}}[0-7]|f{{{pad}}}[89a-f])')"
-    raise ValueError(f"not an elementary type: {t.canonical}")
+        x, i = f"lx{next(self.counter)}", f"li{next(self.counter)}"
+        seq = f"array_repeat(0, CAST(CASE WHEN coalesce({fits}, false) THEN {n} ELSE 0 END AS INT))"
+        node = self.decode(elem, f"({body} + CAST({i} AS BIGINT) * {hs})", body, depth + 1)
+        return Node(value=f"transform({seq}, ({x}, {i}) -> {_value_of(node, elem)})")
 
 
 def _value(t: AbiType, w: str, in_lambda: bool) -> str | None:
@@ -358,31 +229,35 @@ def _elem_sql(t: AbiType) -> str:
 
 @dataclass
 class LayoutPlan:
-    """Decode expressions and misfit checks of one layout (Spark SQL text)."""
+    """One layout's inputs, and its decode expressions once they are needed."""
 
     layout: str
     inputs: list[EventInput]
-    columns: list[tuple[str, Node]]  # flat argument columns in table order
-    n_indexed: int
-    head_bytes: int
-    fault: str | None
-    value_pre: list[tuple[str, str]]
-    fault_pre: list[tuple[str, str]]
-
-    def reason_sql(self) -> str:
-        """First misfit reason of a prepared log of this layout, or null."""
-        rank = _least(
-            f"CASE WHEN NOT (coalesce(data RLIKE '{_DATA_HEX}', false) AND "
-            f"coalesce(forall(topics, t -> t RLIKE '{_TOPIC_HEX}'), false)) THEN 1 END",
-            f"CASE WHEN size(topics) != {1 + self.n_indexed} THEN 2 END",
-            f"CASE WHEN coalesce({DLEN} < {self.head_bytes}, true) THEN 3 END",
-            self.fault,
-        )
-        names = "array(" + ", ".join(_str(r) for r in REASONS) + ")"
-        return f"get({names}, {rank} - 1)"
-
-
-def _walk(inputs: list[EventInput], comp: _Compiler) -> tuple[dict[int, Node], int]:
+    number: int
+
+    @cached_property
+    def _compiled(self) -> tuple[list[tuple[str, Node]], list[tuple[str, str]]]:
+        comp = _Compiler(f"__v{self.number}_")
+        values = _walk(self.inputs, comp)
+        columns = []
+        for name, leaf in arg_columns(self.inputs):
+            d = values[leaf.path[0]]
+            for k in leaf.path[1:]:
+                d = d.children[k]
+            columns.append((name, d))
+        return columns, comp.pre
+
+    @property
+    def columns(self) -> list[tuple[str, Node]]:
+        """Flat argument columns in table order."""
+        return self._compiled[0]
+
+    @property
+    def value_pre(self) -> list[tuple[str, str]]:
+        return self._compiled[1]
+
+
+def _walk(inputs: list[EventInput], comp: _Compiler) -> dict[int, Node]:
     by_position: dict[int, Node] = {}
     j = 0
     for inp in inputs:
@@ -391,17 +266,16 @@ def _walk(inputs: list[EventInput], comp: _Compiler) -> tuple[dict[int, Node], i
         j += 1
         w = f"substring(lower(get(topics, {j})), 3, 64)"
         if inp.type.kind in ("string", "bytes", "array", "tuple"):
-            by_position[inp.position] = Node(value=f"unhex({w})") if comp.values else Node()
+            by_position[inp.position] = Node(value=f"unhex({w})")
         else:
-            name = comp._bind(w, 0)
-            by_position[inp.position] = comp.leaf(inp.type, name, 0)
+            by_position[inp.position] = comp.leaf(inp.type, comp.bind(w, 0), 0)
     offset = 0
     for inp in inputs:
         if inp.indexed:
             continue
         by_position[inp.position] = comp.decode(inp.type, str(offset), "0", 0)
         offset += 32 * inp.type.head_words
-    return by_position, offset
+    return by_position
 
 
 _plan_cache: dict[tuple[str, str], "LayoutPlan"] = {}
@@ -410,33 +284,9 @@ _plan_numbers = itertools.count()
 
 def compile_layout(inputs_json: str | list, layout: str = "") -> LayoutPlan:
     key = (layout, inputs_json if isinstance(inputs_json, str) else repr(inputs_json))
-    if key in _plan_cache:
-        return _plan_cache[key]
-    inputs = parse_inputs(inputs_json)
-    tag = next(_plan_numbers)
-    guard = f"layout = {_str(layout)}" if layout else "true"
-    vctx = _Ctx(values=True, guard=guard, prefix=f"__v{tag}_")
-    fctx = _Ctx(values=False, guard=guard, prefix=f"__f{tag}_")
-    values, head = _walk(inputs, _Compiler(vctx))
-    faults, _ = _walk(inputs, _Compiler(fctx))
-    columns = []
-    for name, leaf in arg_columns(inputs):
-        d = values[leaf.path[0]]
-        for k in leaf.path[1:]:
-            d = d.children[k]
-        columns.append((name, d))
-    plan = LayoutPlan(
-        layout=layout,
-        inputs=inputs,
-        columns=columns,
-        n_indexed=sum(1 for i in inputs if i.indexed),
-        head_bytes=head,
-        fault=_least(*[d.fault for d in faults.values()]),
-        value_pre=vctx.pre,
-        fault_pre=fctx.pre,
-    )
-    _plan_cache[key] = plan
-    return plan
+    if key not in _plan_cache:
+        _plan_cache[key] = LayoutPlan(layout, parse_inputs(inputs_json), next(_plan_numbers))
+    return _plan_cache[key]
 
 
 def with_pre_columns(df: DataFrame, pre: list[tuple[str, str]]) -> DataFrame:
@@ -452,16 +302,7 @@ def with_pre_columns(df: DataFrame, pre: list[tuple[str, str]]) -> DataFrame:
 
 def with_reasons(df: DataFrame, plans: dict[str, LayoutPlan], out: str = "reason") -> DataFrame:
     """Add the first misfit reason of every prepared log under its own layout."""
-    pre = [p for layout in sorted(plans) for p in plans[layout].fault_pre]
-    df = with_pre_columns(df, pre)
-    if plans:
-        branches = " ".join(
-            f"WHEN {_str(layout)} THEN {plans[layout].reason_sql()}" for layout in sorted(plans)
-        )
-        df = df.withColumn(out, F.expr(f"CASE layout {branches} END"))
-    else:
-        df = df.withColumn(out, F.lit(None).cast("string"))
-    return df.drop(*[n for n, _ in pre])
+    return misfits.with_reasons(df, {layout: plan.inputs for layout, plan in plans.items()}, out)
 
 
 def decode_columns(df: DataFrame, plan: LayoutPlan, keep: list[str]) -> DataFrame:

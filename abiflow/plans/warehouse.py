@@ -133,18 +133,21 @@ class Warehouse:
         """Decoded, fitting logs of every layout of one signature (positional
         columns a0..an, then envelope and context), or None when no watched
         contract has that layout."""
-        layouts = self.layouts_of(signature, mask)
-        if not layouts:
+        by_mask: dict[str, list[str]] = {}
+        for layout in self.layouts_of(signature, mask):
+            by_mask.setdefault(layout.rsplit("#", 2)[1], []).append(layout)
+        if not by_mask:
             return None
-        chosen = {k: self.plans[k] for k in layouts}
-        lab = self.labelled(with_sender, logs).where(F.col("layout").isin(layouts))
+        chosen = {k: self.plans[k] for layouts in by_mask.values() for k in layouts}
+        lab = self.labelled(with_sender, logs).where(F.col("layout").isin(list(chosen)))
         prepared = decoding.with_reject_reason(decoding.prepare(lab), chosen).where(
             F.col("reason").isNull()
         )
         frames = []
-        for layout in layouts:
-            plan = chosen[layout]
-            part = decoding.decode_layout(prepared.where(F.col("layout") == layout), plan, checksum)
+        for layouts in by_mask.values():
+            # layouts that differ in argument names only share one pass
+            plan = chosen[layouts[0]]
+            part = decoding.decode_layout(prepared.where(F.col("layout").isin(layouts)), plan, checksum)
             names = [n for n, _ in plan.columns]
             part = part.select(
                 *[F.col(n).alias(f"a{i}") for i, n in enumerate(names)],
