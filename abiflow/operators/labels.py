@@ -36,6 +36,13 @@ def shared_catalog(registry: DataFrame, abi_key: str) -> DataFrame:
     )
 
 
+def with_event_tables(shared: DataFrame) -> DataFrame:
+    """Add table_name to a shared catalog: the event, with the signature's hash
+    where the ABI has several events of that name."""
+    many = F.count(F.lit(1)).over(Window.partitionBy("event")) > 1
+    return shared.withColumn("table_name", F.concat_ws("_", "event", F.when(many, F.substring("topic0", 3, 64))))
+
+
 def contract_catalog(
     watched_contracts: DataFrame, registry: DataFrame, storage: DataFrame, beacons: DataFrame
 ) -> DataFrame:

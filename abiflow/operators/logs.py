@@ -17,6 +17,8 @@ LOG_COLUMNS = [
     "block_hash",
 ]
 HEX_COLUMNS = ["transaction_hash", "address", "data", "block_hash"]
+# A base-10 integer, as log exports write it.
+INTEGER = "^[+-]?[0-9]+$"
 
 
 def lower_topics(col: Column | str = "topics") -> Column:
@@ -35,7 +37,7 @@ def normalize_hex(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 def _integer_or_fail(name: str) -> Column:
     c = F.trim(F.col(name).cast("string"))
-    value = F.when(c.rlike("^[+-]?[0-9]+$"), c.try_cast("long"))
+    value = F.when(c.rlike(INTEGER), c.try_cast("long"))
     return F.when(value.isNotNull(), value).when(
         F.col(name).isNull(), F.lit(None).cast("long")
     ).otherwise(
@@ -99,3 +101,22 @@ def first_log_context(logs: DataFrame) -> DataFrame:
         F.lower(F.col("k.msg_sender")).alias("msg_sender"),
         F.unix_seconds(F.col("k.block_timestamp")).alias("block_timestamp_unix"),
     )
+
+
+def merge_logs(sources: list[DataFrame], transactions: DataFrame) -> DataFrame:
+    """Every log of the sources once, with its transaction's sender.
+
+    Rows that agree in all nine log columns, ignoring the case of hex text and
+    with nulls equal, are one log.  `msg_sender` is that of the transaction, or
+    else one that the sources give, or null.  An earlier result can be a
+    source again: merging it with what it was made of changes nothing.
+    """
+    every = None
+    for source in sources:
+        sender = F.lower("msg_sender") if "msg_sender" in source.columns else F.lit(None).cast("string")
+        rows = normalize_hex(source.select(*LOG_COLUMNS, sender.alias("__given")))
+        every = rows if every is None else every.unionByName(rows)
+    logs = every.groupBy(*LOG_COLUMNS).agg(F.max("__given").alias("__given"))
+    senders = transactions.groupBy(F.lower("hash").alias("__tx")).agg(F.min(F.lower("from_address")).alias("__sender"))
+    joined = logs.join(senders, logs["transaction_hash"] == senders["__tx"], "left")
+    return joined.select(*LOG_COLUMNS, F.coalesce("__sender", "__given").alias("msg_sender"))

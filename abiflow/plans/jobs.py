@@ -547,6 +547,11 @@ def token_balances(spark: SparkSession, root: str) -> DataFrame:
     return tokens.balances(_ledger(Warehouse(spark, root)))
 
 
+def token_balance_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each holder's exact balance at the end of every day on which it moved."""
+    return tokens.balance_history(_ledger(Warehouse(spark, root)))
+
+
 def token_supply(spark: SparkSession, root: str) -> DataFrame:
     """Circulating supply per token from its mints and burns, summed exactly."""
     return tokens.supply(_ledger(Warehouse(spark, root)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from abiflow.operators import labels, logs as lg
 from abiflow.plans import decoding, tables
 from abiflow.plans.warehouse import Warehouse
-from abiflow.session import fresh_dir, materialize
+from abiflow.session import fresh_dir
 from abiflow.sources import csv_logs, json_logs
 
 
@@ -92,6 +92,52 @@ def ingest_log_shards(spark: SparkSession, path: str, out: str | None = None) ->
     return spark.read.parquet(f"{out}/logs")
 
 
+def _column_names(keys: list[str]) -> dict[str, str]:
+    """A column for each key, in order; a name that is taken, ignoring case, gets a number."""
+    taken, found = {c.lower() for c in LABELLED_COLUMNS}, {}
+    for key in keys:
+        name, n = key, 2
+        while name.lower() in taken:
+            name, n = f"{key}_{n}", n + 1
+        taken.add(name.lower())
+        found[key] = name
+    return found
+
+
+def consolidate_all_fields(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Typed export logs with every further key of their lines in `extra`.
+
+    Writes them under `out` as one CSV table in which each further key is a
+    column of its own (`columns` lists both names, which differ where two keys
+    differ in case only), and the bad lines to a quarantine.  The keys are
+    found in the data, so a key that first appears in a late shard has its
+    column too.
+    """
+    out = out or fresh_dir(spark, "consolidate")
+    logs, _ = json_logs.typed_logs(json_logs.parse_lines(json_logs.read_text(spark, path)), further=True)
+    logs.write.mode("overwrite").parquet(f"{out}/logs")
+    quarantine(spark, path).write.mode("overwrite").parquet(f"{out}/quarantine")
+    logs = spark.read.schema(logs.schema).parquet(f"{out}/logs")
+    keys = [r.name for r in logs.select(F.explode("extra").alias("e")).select("e.name").distinct().orderBy("name").collect()]
+    names = _column_names(keys)
+    spark.createDataFrame(list(names.items()), "key string, column string").write.mode("overwrite").parquet(f"{out}/columns")
+    fields = logs.withColumn("__fields", F.map_from_entries("extra"))
+    wide = [F.try_element_at("__fields", F.lit(key)).alias(name) for key, name in names.items()]
+    csv_logs.write_logs_csv(fields.select(*[c for c in logs.columns if c != "extra"], *wide), f"{out}/csv")
+    return logs
+
+
+def merge_log_exports(spark: SparkSession, path: str, root: str, out: str | None = None) -> DataFrame:
+    """The export shards at `path` and the log table under `root` as one table
+    that holds every log once, with the bad lines in a quarantine."""
+    out = out or fresh_dir(spark, "merged")
+    wh = Warehouse(spark, root)
+    merged = lg.merge_logs([wh.chain_logs, typed_shard_logs(spark, path)], wh.transactions)
+    merged.write.mode("overwrite").parquet(f"{out}/logs")
+    quarantine(spark, path).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.schema(merged.schema).parquet(f"{out}/logs")
+
+
 def tx_context_conflicts(spark: SparkSession, path: str) -> DataFrame:
     logs = typed_shard_logs(spark, path)
     return logs.groupBy("transaction_hash").agg(
@@ -223,12 +269,11 @@ def parse_labelled(
     shared = wh.shared_catalog(abi_key) if abi_key is not None else None
     plans = layout_plans(wh, shared)
     known = known_labelled(spark, labelled_csv)
-    # every layout's table joins the context: aggregate the labelled logs once
-    ctx = materialize(lg.first_log_context(known))
+    checked = tables.with_context(relabel(wh, known, plans, shared), lg.first_log_context(known))
     run = tables.new_run(out)
-    staged = tables.stage(relabel(wh, known, plans, shared), f"{run}/_staged")
+    staged = tables.stage(checked, f"{run}/_staged")
     tables.write_rejects(staged, f"{run}/rejects")
-    tables.write_tables(staged, plans, f"{run}/tables", fmt=fmt, context=ctx)
+    tables.write_tables(staged, plans, f"{run}/tables", fmt=fmt)
     tables.publish(spark, out, run)
     return _table_report(staged, plans, spark).select(
         "contract_name", "event", "signature", "table_name", F.col("decoded").alias("rows"), "columns"
@@ -290,3 +335,30 @@ def decode_full_abi_types(spark: SparkSession, root: str, out: str | None = None
     return _table_report(staged, wh.plans, spark).select(
         "contract_name", "signature", "table_name", F.col("decoded").alias("rows"), "rejected", "column_names"
     )
+
+
+def shared_abi_event_tables(spark: SparkSession, root: str, abi_key: str, out: str | None = None) -> DataFrame:
+    """Chain logs of all contracts, watched or not, to event tables by one registry ABI.
+
+    The ABI that names a log also decodes it, whatever its contract's own ABI
+    says.  One table per event layout, and one of misfits; returns per
+    signature the contracts, the known logs and how many of them were decoded
+    and rejected.
+    """
+    out = out or fresh_dir(spark, "shared-events")
+    wh = Warehouse(spark, root)
+    catalog = wh.shared_catalog(abi_key)
+    plans = decoding.layout_plans(catalog)
+    known = labels.label_shared(wh.logs, labels.with_event_tables(catalog)).where(F.col("event") != labels.UNKNOWN)
+    checked = decoding.with_reject_reason(decoding.prepare(lg.with_sender(known, wh.transactions)), plans)
+    run = tables.new_run(out)
+    staged = tables.stage(checked, f"{run}/_staged")
+    tables.write_rejects(staged, f"{run}/rejects")
+    tables.write_tables(staged, plans, f"{run}/tables")
+    tables.publish(spark, out, run)
+    return staged.groupBy("event", "signature").agg(
+        F.countDistinct(F.lower("address")).alias("contracts"),
+        F.count(F.lit(1)).alias("known"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("decoded"),
+        F.count("reason").alias("rejected"),
+    )

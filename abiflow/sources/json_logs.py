@@ -15,13 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from abiflow.operators.labels import checked_broadcast
+from abiflow.operators.logs import INTEGER
 from abiflow.session import materialize
 
-RAW_FIELDS = (
-    "log_index string, transaction_hash string, transaction_index string, address string, "
-    "data string, topics array<string>, block_timestamp string, block_number string, "
-    "block_hash string, msg_sender string"
-)
 RAW_COLUMNS = [
     "log_index",
     "transaction_hash",
@@ -78,18 +74,28 @@ def read_lines(spark: SparkSession, path: str, suffix: str | None = None) -> Dat
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `j`, the parsed raw fields, and `kind`: good, blank or malformed.
+def _last_of_each_key(fields: str) -> Column:
+    """A parsed object in which the last value of a repeated key counts."""
+    keys = f"map_keys({fields})"
+    later = f"filter(map_entries({fields}), (e, i) -> NOT array_contains(slice({keys}, i + 2, size({keys})), e.key))"
+    return F.expr(f"CASE WHEN size(array_distinct({keys})) = size({keys}) THEN {fields} ELSE map_from_entries({later}) END")
+
 
-    A line is good when it is one JSON object; blank when empty or all
-    whitespace; anything else (truncated JSON, arrays, scalars, NaN, two objects)
-    is malformed.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add `kind`: good, blank or malformed; `fields`, all keys of the object;
+    and `j`, the log fields among them.
+
+    A line is good when it is one JSON object, whatever its fields hold; blank
+    when empty or all whitespace; anything else (truncated JSON, arrays,
+    scalars, NaN, two objects) is malformed.  A string's value is its
+    characters, any other value its JSON text; `topics` is null unless it is an
+    array.  No key is known beforehand, so none is lost.
     """
     trimmed = F.btrim(F.col("line"), F.lit(" \t\n\x0b\x0c\r"))
     # read as the only element of an array, since the parser ignores what follows an object
     parsed = F.from_json(
         F.concat(F.lit('{"objects":['), trimmed, F.lit("]}")),
-        f"objects array<struct<{RAW_FIELDS}>>, _corrupt_record string",
+        "objects array<map<string,string>>, _corrupt_record string",
         _JSON_OPTS,
     )
     single = F.col("__parsed._corrupt_record").isNull() & (F.size("__parsed.objects") == 1)
@@ -99,11 +105,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(single & obj, F.lit("good"))
         .otherwise(F.lit("malformed"))
     )
-    return (
-        lines.withColumn("__parsed", parsed)
-        .withColumns({"j": F.get("__parsed.objects", 0), "kind": kind})
-        .drop("__parsed")
-    )
+    known = lines.withColumn("__parsed", parsed).withColumns({"kind": kind, "__first": F.get("__parsed.objects", 0)})
+    known = known.withColumn("fields", _last_of_each_key("__first"))
+    topics = F.from_json(F.when(F.col("fields.topics").startswith("["), F.col("fields.topics")), "array<string>")
+    values = [(topics if c == "topics" else F.col(f"fields.{c}")).alias(c) for c in RAW_COLUMNS]
+    return known.withColumn("j", F.struct(*values)).drop("__parsed", "__first")
 
 
 def raw_logs(parsed: DataFrame) -> DataFrame:
@@ -156,19 +162,25 @@ def ingest_audit(spark: SparkSession, path: str) -> DataFrame:
     ).withColumn("json_suffix", F.col("shard").endswith(".json"))
 
 
-_INT = "^[0-9]+$"
+def further_fields() -> Column:
+    """Every key of a parsed line beyond the log fields, with its value, sorted
+    by name; keys without a value are left out."""
+    known = ", ".join(f"'{c}'" for c in RAW_COLUMNS)
+    rest = f"filter(map_entries(fields), e -> e.value IS NOT NULL AND e.key NOT IN ({known}))"
+    return F.expr(f"array_sort(transform({rest}, e -> named_struct('name', e.key, 'value', e.value)))")
 
 
-def typed_logs(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def typed_logs(parsed: DataFrame, further: bool = False) -> tuple[DataFrame, DataFrame]:
     """(typed logs, quarantine) from parsed lines with line numbers.
 
     Good: one JSON object whose integer fields are base-10 digits (quoted or
     bare) and whose transaction_hash and address are present.  Hex text is
-    lower-cased and block_timestamp parsed as a UTC instant.
+    lower-cased and block_timestamp parsed as a UTC instant.  With `further`,
+    the logs have all other keys of their line in `extra`.
     """
     ok_ints = F.lit(True)
     for c in ("log_index", "transaction_index", "block_number"):
-        ok_ints = ok_ints & F.coalesce(F.col(f"j.{c}").rlike(_INT), F.lit(False)) & F.col(f"j.{c}").try_cast("long").isNotNull()
+        ok_ints = ok_ints & F.coalesce(F.col(f"j.{c}").rlike(INTEGER), F.lit(False)) & F.col(f"j.{c}").try_cast("long").isNotNull()
     good = (
         (F.col("kind") == "good")
         & ok_ints
@@ -188,6 +200,7 @@ def typed_logs(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("j.block_number").try_cast("long").alias("block_number"),
         F.lower("j.block_hash").alias("block_hash"),
         F.lower("j.msg_sender").alias("msg_sender"),
+        *([further_fields().alias("extra")] if further else []),
     )
     quarantine = flagged.where(~F.col("__good")).select(
         F.col("file").alias("shard"),

@@ -1,11 +1,13 @@
 """Laws and brute-force checks of the jobs over the small test tables."""
 
+import datetime as dt
 import os
 from collections import defaultdict
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from abiflow.plans import jobs, pipelines
+from abiflow.plans import jobs, pipelines, tables
 from abiflow.session import table
 
 
@@ -104,7 +106,8 @@ def test_token_supply_equals_python_integers(spark, sf001):
 def test_written_event_tables_hold_every_decoded_log(spark, sf001, tmp_path):
     out = str(tmp_path / "events")
     decoded = sum(r.decoded for r in pipelines.logs_to_event_tables(spark, sf001, out).collect())
-    folders = [p for p in (tmp_path / "events" / "tables").iterdir() if p.name.startswith("table_name=")]
+    run = tables.latest_run(spark, out).removeprefix("file:")
+    folders = [p for p in (Path(run) / "tables").iterdir() if p.name.startswith("table_name=")]
     assert folders
     assert sum(spark.read.parquet(str(p)).count() for p in folders) == decoded
 
@@ -126,3 +129,37 @@ def test_approx_distinct_senders_within_the_error_bound(spark, data_root):
         errors.append(abs(got[address][1] - senders) / senders)
     assert max(errors) <= 0.10
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_balance_history_ends_in_the_balances(spark, sf001):
+    """Running sums in Python integers; the changes of a token's day cancel out."""
+    moves, sums = defaultdict(int), defaultdict(int)
+    for r in jobs.token_transfer_ledger(spark, sf001).collect():
+        day = dt.datetime.fromtimestamp(r.block_timestamp_unix, dt.timezone.utc).date()
+        moves[r.token, r["to"].lower(), day] += int(r.value)
+        moves[r.token, r["from"].lower(), day] -= int(r.value)
+    expected = {}
+    for (token, holder, day), change in sorted(moves.items()):
+        sums[token, holder] += change
+        expected[token, holder, day] = (str(change), str(sums[token, holder]))
+    rows = jobs.token_balance_history(spark, sf001).collect()
+    assert {(r.token, r.holder, r.day): (r.change, r.balance) for r in rows} == expected and len(rows) == len(expected)
+    assert {(r.token, r.holder): int(r.net) for r in jobs.token_balances(spark, sf001).collect()} == sums
+
+
+def test_shared_abi_tables_hold_every_labelled_log(spark, sf001, tmp_path):
+    """Every log that one ABI names is decoded or rejected by it, whatever its contract's own ABI."""
+    key = "std-token-abi"
+    hashes = {r.hash.lower() for r in table(spark, sf001, "chain_transactions").collect()}
+    known = defaultdict(list)
+    for r in jobs.label_events(spark, sf001, key).collect():
+        if r.event != "Unknown" and r.transaction_hash in hashes:
+            known[r.event, r.signature].append(r.address)
+    out = str(tmp_path / "shared")
+    rows = pipelines.shared_abi_event_tables(spark, sf001, key, out).collect()
+    assert {(r.event, r.signature): (r.known, r.contracts) for r in rows} == {k: (len(v), len(set(v))) for k, v in known.items()}
+    assert all(r.known == r.decoded + r.rejected for r in rows)
+    run = tables.latest_run(spark, out).removeprefix("file:")
+    written = sum(spark.read.parquet(str(p)).count() for p in (Path(run) / "tables").glob("table_name=*"))
+    assert written == sum(r.decoded for r in rows)
+    assert spark.read.parquet(f"{run}/rejects").count() == sum(r.rejected for r in rows)
