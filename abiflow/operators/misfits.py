@@ -136,7 +136,7 @@ def _fault(rank: int | str) -> str:
     return f"array(named_struct('node', CAST(NULL AS INT), 'pos', CAST(NULL AS BIGINT), 'base', CAST(NULL AS BIGINT), 'fault', {rank}))"
 
 
-def _let(name: str, value: str, body: str) -> str:
+def let(name: str, value: str, body: str) -> str:
     """`body` with `value`, computed once, under `name`."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
@@ -171,7 +171,7 @@ def _text() -> str:
         f"WHEN TRIM(BOTH '0' FROM hex({rest})) != '' THEN {_fault(_PADDING)} "
         f"WHEN t.kind = 'string' AND NOT is_valid_utf8(CAST({raw} AS STRING)) THEN {_fault(_UTF8)} ELSE {_NOTHING} END"
     )
-    return _let("n", small("w"), faults)
+    return let("n", small("w"), faults)
 
 
 def _behind_offset() -> str:
@@ -181,17 +181,17 @@ def _behind_offset() -> str:
     fixed = f"CASE WHEN coalesce({DLEN} >= s AND t.low <= ({DLEN} - s) div greatest(t.size, 1), false) THEN {_elements('t.low', 's')} ELSE {_fault(_OFFSET)} END"
     whole = f"CASE WHEN coalesce(s + t.size <= {DLEN}, false) THEN {_parts('s', 's')} ELSE {_fault(_OFFSET)} END"
     kinds = f"CASE t.kind WHEN 'array' THEN {array} WHEN 'fixed' THEN {fixed} WHEN 'tuple' THEN {whole} ELSE {_text()} END"
-    return _let("w", word("s"), kinds)
+    return let("w", word("s"), kinds)
 
 
 def _step() -> str:
     """What an item `x` holds, or the fault that it is."""
     inline = (
         f"CASE t.kind WHEN 'tuple' THEN {_parts('x.pos', 'x.base')} WHEN 'fixed' THEN {_elements('t.low', 'x.pos')} "
-        f"ELSE {_let('w', word('x.pos'), f'CASE WHEN {_padded("t", "w")} THEN {_NOTHING} ELSE {_fault(_PADDING)} END')} END"
+        f"ELSE {let('w', word('x.pos'), f'CASE WHEN {_padded("t", "w")} THEN {_NOTHING} ELSE {_fault(_PADDING)} END')} END"
     )
-    offset = _let("o", word("x.pos"), f"CASE WHEN coalesce({small_ok('o')}, false) THEN {_let('s', f'x.base + {small("o")}', _behind_offset())} ELSE {_fault(_OFFSET)} END")
-    known = _let("t", "get(__nodes, x.node)", f"CASE WHEN t.dynamic THEN {offset} ELSE {inline} END")
+    offset = let("o", word("x.pos"), f"CASE WHEN coalesce({small_ok('o')}, false) THEN {let('s', f'x.base + {small("o")}', _behind_offset())} ELSE {_fault(_OFFSET)} END")
+    known = let("t", "get(__nodes, x.node)", f"CASE WHEN t.dynamic THEN {offset} ELSE {inline} END")
     return f"CASE WHEN x.fault IS NOT NULL THEN array(x) ELSE {known} END"
 
 
@@ -216,7 +216,7 @@ def with_reasons(df: DataFrame, layouts: dict[str, list[EventInput]], out: str =
     df = df.withColumn("__held", F.expr(f"CASE WHEN __nodes IS NULL OR __early IS NOT NULL THEN {_NOTHING} ELSE {first} END"))
     for _ in range(steps):
         df = df.withColumn("__held", F.expr(f"flatten(transform(__held, x -> {_step()}))"))
-    topic = _let("t", "get(__nodes, p.node)", _padded("t", "substring(lower(get(topics, p.at)), 3, 64)"))
+    topic = let("t", "get(__nodes, p.node)", _padded("t", "substring(lower(get(topics, p.at)), 3, 64)"))
     rank = f"least(__early, array_min(transform(__held, x -> x.fault)), CASE WHEN NOT forall(__indexed, p -> {topic}) THEN {_PADDING} END)"
     names = "array(" + ", ".join(f"'{r}'" for r in REASONS) + ")"
     return df.select(*columns, F.expr(f"get({names}, {rank} - 1)").alias(out))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abiflow.functions.checksum import checksum_address
-from abiflow.operators import catalog as cat
+from abiflow.operators import addresses, catalog as cat
 from abiflow.operators import labels, logs as lg, proxies, registry as reg, tokens
 from abiflow.plans import decoding
 from abiflow.plans.warehouse import Warehouse
@@ -429,6 +429,25 @@ def decode_rejects(spark: SparkSession, root: str, strict: bool = False) -> Data
     )
 
 
+def wallet_event_index(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each address in each decoded event, and one for its transaction's sender."""
+    wh = Warehouse(spark, root)
+    fitting = wh.checked(with_sender=True).where(F.col("reason").isNull())
+    found = addresses.with_addresses(fitting, {layout: plan.inputs for layout, plan in wh.plans.items()})
+    sender = F.struct(F.lit("msg_sender").alias("argument"), F.lower("msg_sender").alias("wallet"))
+    return found.withColumn("a", F.explode(F.concat("addresses", F.array(sender)))).select(
+        "a.wallet",
+        "a.argument",
+        F.lower("address").alias("contract"),
+        "event",
+        "signature",
+        F.lower("transaction_hash").alias("transaction_hash"),
+        "log_index",
+        "block_number",
+        "block_timestamp",
+    )
+
+
 def decode_reject_summary(spark: SparkSession, root: str) -> DataFrame:
     rej = decode_rejects(spark, root)
     return rej.groupBy("signature", "reason").agg(

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abiflow.operators import labels, logs as lg
+from abiflow.operators import labels, logs as lg, registry as reg
 from abiflow.plans import decoding, tables
 from abiflow.plans.warehouse import Warehouse
-from abiflow.session import fresh_dir
+from abiflow.session import fresh_dir, materialize
 from abiflow.sources import csv_logs, json_logs
 
 
@@ -362,3 +362,34 @@ def shared_abi_event_tables(spark: SparkSession, root: str, abi_key: str, out: s
         F.count(F.when(F.col("reason").isNull(), 1)).alias("decoded"),
         F.count("reason").alias("rejected"),
     )
+
+
+def backfill_fetched_abis(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decode the logs that only freshly fetched ABIs can name, and add them to the event tables.
+
+    `out` is a folder of `logs_to_event_tables`.  The merged registry is
+    written there as a new snapshot, and the recovered logs next to the tables
+    they belong to (`tables.read_events` reads both).  Logs that had a label
+    are neither read into a table again nor renamed.  The rows belong to the
+    registry that lacked the ABIs: a rerun, also with more updates, replaces
+    them, and once the snapshot is the registry, the next backfill adds to
+    them.  Returns per contract and new signature the decoded and rejected logs.
+    """
+    out = out or fresh_dir(spark, "backfill")
+    wh = Warehouse(spark, root)
+    known_before = wh.registry.agg(F.sum(F.xxhash64("abi_key", "abi_json").cast("decimal(38,0)"))).first()[0]
+    folder = f"{out}/backfills/of={known_before or 0}"
+    reg.upsert_abis(wh.registry, wh.updates, overwrite=True).write.mode("overwrite").parquet(f"{folder}/registry")
+    registry = spark.read.schema("abi_key string, abi_json string").parquet(f"{folder}/registry")
+    # a log was unknown if its contract's catalog had no event with its first topic
+    new = labels.contract_catalog(wh.watched, registry, wh.storage, wh.beacons)
+    added = materialize(new.join(wh.contract_catalog, ["address", "topic0"], "left_anti"))
+    plans = decoding.layout_plans(added)
+    recovered = labels.label_by_contract(wh.logs, added).where(F.col("event") != labels.UNKNOWN)
+    checked = decoding.with_reject_reason(decoding.prepare(lg.with_sender(recovered, wh.transactions)), plans)
+    staged = tables.stage(checked, f"{folder}/_staged")
+    tables.write_rejects(staged, f"{folder}/rejects")
+    tables.write_tables(staged, plans, f"{folder}/tables")
+    return tables.summary(staged).groupBy(F.lower("address").alias("address"), "event", "signature").agg(
+        F.sum("decoded").alias("decoded"), F.sum("rejected").alias("rejected")
+    )
