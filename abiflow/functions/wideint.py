@@ -46,139 +46,10 @@ def _base_digits(value: int, count: int) -> list[int]:
 _WEIGHTS = [_base_digits(1 << (32 * j), DIGITS) for j in range(_LIMBS)]
 
 
-def _piece(hex64: Column, p: int) -> Column:
-    """Bits 64p..64p+63 of the word as a (two's-complement) long."""
-    text = F.substring(hex64, 64 - 16 * (p + 1) + 1, 16)
-    return F.when(text == F.lit(_ZERO16), F.lit(0).cast("long")).otherwise(
-        F.conv(text, 16, -10).cast("long")
-    )
-
-
-def _split(piece: Column, half: int) -> Column:
-    if half == 0:
-        return piece.bitwiseAND(F.lit(0xFFFFFFFF).cast("long"))
-    return F.shiftrightunsigned(piece, 32)
-
-
-def _invert_hex(hex64: Column) -> Column:
-    return F.translate(hex64, "0123456789abcdef", "fedcba9876543210")
-
-
-def negative_word(hex64: Column) -> Column:
-    """True when a 64-digit hex word has its top bit set."""
-    return F.substring(hex64, 1, 1).isin("8", "9", "a", "b", "c", "d", "e", "f")
-
-
 def _strip_zeros(padded: Column) -> Column:
     return F.regexp_replace(padded, "^0+(?!$)", "")
 
 
-def with_integer_text(
-    df: DataFrame, specs: dict[str, tuple[Column, bool]]
-) -> DataFrame:
-    """Add base-10 text columns for 64-digit lower-case hex words.
-
-    specs maps an output column name to (hex word column, signed).  Signed
-    words are two's complement; negative values get a '-' prefix.  A null
-    word gives null.
-    """
-    if not specs:
-        return df
-    tag = uuid.uuid4().hex[:6]
-    names = list(specs)
-    step: dict[str, Column] = {}
-    for i, name in enumerate(names):
-        h, signed = specs[name]
-        if signed:
-            neg = negative_word(h)
-            step[f"__w{tag}h{i}"] = F.when(neg, _invert_hex(h)).otherwise(h)
-            step[f"__w{tag}n{i}"] = neg
-        else:
-            step[f"__w{tag}h{i}"] = h
-            step[f"__w{tag}n{i}"] = F.lit(False)
-    df = df.withColumns(step)
-    df = df.withColumns(
-        {
-            f"__w{tag}p{i}_{p}": _piece(F.col(f"__w{tag}h{i}"), p)
-            for i in range(len(names))
-            for p in range(_LIMBS // 2)
-        }
-    )
-    df = df.withColumns(
-        {
-            f"__w{tag}l{i}_{j}": _split(F.col(f"__w{tag}p{i}_{j // 2}"), j % 2)
-            for i in range(len(names))
-            for j in range(_LIMBS)
-        }
-    )
-    raw = {}
-    for i in range(len(names)):
-        for k in range(DIGITS):
-            terms = [
-                F.col(f"__w{tag}l{i}_{j}") * F.lit(_WEIGHTS[j][k])
-                for j in range(_LIMBS)
-                if _WEIGHTS[j][k]
-            ]
-            if k == 0:
-                terms.append(F.when(F.col(f"__w{tag}n{i}"), F.lit(1)).otherwise(F.lit(0)))
-            acc = terms[0] if terms else F.lit(0).cast("long")
-            for t in terms[1:]:
-                acc = acc + t
-            raw[f"__w{tag}s{i}_{k}"] = acc
-    df = df.withColumns(raw)
-    for k in range(DIGITS):
-        cols = {}
-        for i in range(len(names)):
-            s = F.col(f"__w{tag}s{i}_{k}")
-            if k > 0:
-                s = s + F.call_function("div", F.col(f"__w{tag}t{i}_{k - 1}"), F.lit(BASE))
-            cols[f"__w{tag}t{i}_{k}"] = s
-        df = df.withColumns(cols)
-    out = {}
-    for i, name in enumerate(names):
-        digits = [
-            F.lpad(F.pmod(F.col(f"__w{tag}t{i}_{k}"), F.lit(BASE)).cast("string"), WIDTH, "0")
-            for k in reversed(range(DIGITS))
-        ]
-        text = _strip_zeros(F.concat(*digits))
-        sign = F.when(F.col(f"__w{tag}n{i}"), F.lit("-")).otherwise(F.lit(""))
-        out[name] = F.concat(sign, text)
-    df = df.withColumns(out)
-    return df.drop(*[c for c in df.columns if c.startswith(f"__w{tag}")])
-
-
-def integer_text_expr(hex64: Column, signed: bool) -> Column:
-    """Compact (interpreted) form of the hex-to-text conversion, for lambdas."""
-    neg = negative_word(hex64) if signed else F.lit(False)
-    h = F.when(neg, _invert_hex(hex64)).otherwise(hex64) if signed else hex64
-    limbs = F.array(*[_split(_piece(h, j // 2), j % 2) for j in range(_LIMBS)])
-    weights = F.array(*[F.array(*[F.lit(w).cast("long") for w in row]) for row in _WEIGHTS])
-    one = F.when(neg, F.lit(1).cast("long")).otherwise(F.lit(0).cast("long"))
-
-    def position(acc: Column, k: Column) -> Column:
-        s = F.aggregate(
-            F.sequence(F.lit(0), F.lit(_LIMBS - 1)),
-            F.lit(0).cast("long"),
-            lambda a, j: a + F.get(limbs, j) * F.get(F.get(weights, j), k),
-        )
-        t = s + acc["carry"] + F.when(k == 0, one).otherwise(F.lit(0).cast("long"))
-        return F.struct(
-            F.call_function("div", t, F.lit(BASE)).alias("carry"),
-            F.concat(acc["ds"], F.array(F.pmod(t, F.lit(BASE)))).alias("ds"),
-        )
-
-    init = F.struct(
-        F.lit(0).cast("long").alias("carry"),
-        F.array().cast("array<long>").alias("ds"),
-    )
-    folded = F.aggregate(F.sequence(F.lit(0), F.lit(DIGITS - 1)), init, position)
-    padded = F.array_join(
-        F.transform(F.reverse(folded["ds"]), lambda d: F.lpad(d.cast("string"), WIDTH, "0")), ""
-    )
-    text = F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), _strip_zeros(padded))
-    return F.when(hex64.isNull(), F.lit(None).cast("string")).otherwise(text)
-
-
 def text_digits(text: Column, count: int = DIGITS) -> list[Column]:
     """Base-10^8 digits of non-negative base-10 text (at most 8 * count digits)."""
     width = WIDTH * count
@@ -264,8 +135,8 @@ def with_difference(
 
 # ---------------------------------------------------------------- SQL text forms
 #
-# The same conversions written as Spark SQL text, so that a whole conversion is
-# one expression handed to the JVM at once rather than hundreds of Column calls.
+# Conversions written as Spark SQL text, so that a whole conversion is one
+# expression handed to the JVM at once rather than hundreds of Column calls.
 
 
 def _piece_sql(h: str, p: int) -> str:
@@ -282,7 +153,11 @@ def _neg_sql(h: str) -> str:
 
 
 def with_integer_text_sql(df: DataFrame, specs: dict[str, tuple[str, bool]]) -> DataFrame:
-    """with_integer_text for SQL word expressions: one projection per step."""
+    """Add base-10 text columns for 64-digit lower-case hex words, one projection per step.
+
+    specs maps an output column to (SQL of the hex word, signed).  Signed words
+    are two's complement; a null word gives null.
+    """
     if not specs:
         return df
     tag = uuid.uuid4().hex[:6]

@@ -3,8 +3,6 @@
 import json
 import random
 
-from pyspark.sql import functions as F
-
 from abiflow.functions.abi_types import parse_inputs
 from abiflow.operators import misfits
 from tests.abi_encoder import encode_tuple, topic
