@@ -21,8 +21,9 @@ def connected(edges: DataFrame) -> DataFrame:
 
     Alternates two star operations: each node links its larger neighbours to
     the least node it knows, then its smaller ones.  The depth of the graph
-    falls fast and every node ends with one edge, to its root.  No step
-    gathers a component in one task.
+    falls fast and every node ends with one edge, to its root.  The edges of
+    one node stream through one task, as pairs of ids, unless adaptive
+    execution splits them; none is held in memory whole.
     """
     edges = materialize(
         edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
