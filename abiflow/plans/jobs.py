@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from abiflow.functions.checksum import checksum_address
 from abiflow.operators import addresses, catalog as cat
-from abiflow.operators import labels, logs as lg, proxies, registry as reg, tokens
+from abiflow.operators import labels, logs as lg, proxies, registry as reg, suggestions, tokens
 from abiflow.plans import decoding
 from abiflow.plans.warehouse import Warehouse
-from abiflow.session import fresh_dir
+from abiflow.session import fresh_dir, materialize
 
 TRANSFER = "Transfer(address,address,uint256)"
 APPROVAL = "Approval(address,address,uint256)"
@@ -448,6 +448,25 @@ def wallet_event_index(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def suggest_contract_abis(spark: SparkSession, root: str) -> DataFrame:
+    """For each emitting contract, the registry ABI that reads more of its logs than its present one.
+
+    An ABI reads a log that it names and that is no misfit under it.  Returns
+    the logs that the present ABI reads (`fits_now`, 0 without one), those that
+    the suggested one reads, and all logs.  Contracts that no ABI would read
+    better have no row.
+    """
+    wh = Warehouse(spark, root)
+    catalog = materialize(cat.event_catalog(wh.registry.where(cat.usable())).where(~F.col("anonymous")).select("abi_key", "topic0", "layout", "inputs_json"))
+    fits = materialize(suggestions.fitting_logs(wh.chain_logs, catalog))
+    present = wh.contract_catalog.select("address", suggestions.shape(F.col("layout")).alias("shape")).distinct()
+    now = fits.join(present, ["address", "shape"]).groupBy("address").agg(F.sum("fits").alias("fits_now"))
+    logs = wh.chain_logs.groupBy(F.lower("address").alias("address")).agg(F.count("*").alias("logs"))
+    found = suggestions.best_abis(fits, catalog).join(now, "address", "left").join(logs, "address")
+    found = found.withColumn("fits_now", F.coalesce("fits_now", F.lit(0).cast("long"))).where("fits_then > fits_now")
+    return found.select("address", "abi_key", "fits_now", "fits_then", "logs")
+
+
 def decode_reject_summary(spark: SparkSession, root: str) -> DataFrame:
     rej = decode_rejects(spark, root)
     return rej.groupBy("signature", "reason").agg(
