@@ -59,6 +59,35 @@ def contract_catalog(
     )
 
 
+def catalog_by_block(watched_contracts: DataFrame, registry: DataFrame, in_force: DataFrame) -> DataFrame:
+    """As contract_catalog, for each implementation of a contract, with the blocks at which it is `in_force`
+    (see proxies.implementations_by_block).
+
+    A table holds one event layout of a contract, whichever implementation
+    has it; where several layouts share the event's name, the layout's hash
+    follows it.
+    """
+    abis = proxies.abis_of(in_force.select("address", "implementation").distinct(), watched_contracts, registry)
+    names = proxies.contracts(watched_contracts).select("address", "contract_name")
+    known = event_catalog(registry).where(~F.col("anonymous")).drop("anonymous")
+    found = abis.select("address", "implementation", "abi_key").join(names, "address").join(known, "abi_key")
+    many = F.size(F.collect_set("layout").over(Window.partitionBy("address", "event"))) > 1
+    name = F.concat_ws("_", "contract_name", "event", F.when(many, F.sha2("layout", 256)))
+    return found.withColumn("table_name", name).join(in_force, ["address", "implementation"])
+
+
+def label_by_block(logs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The logs that the catalog in force at their block names (see catalog_by_block), with their label."""
+    defined = catalog.select(
+        F.col("address").alias("__addr"), F.col("topic0").alias("__topic"), "from_block", "to_block",
+        "implementation", "contract_name", "event", "signature", "layout", "table_name",
+    )
+    keyed = logs.withColumn("topic0", F.lower(F.get("topics", F.lit(0))))
+    same = (F.lower(keyed["address"]) == F.col("__addr")) & (F.col("topic0") == F.col("__topic"))
+    then = (keyed["block_number"] >= F.col("from_block")) & (keyed["block_number"] < F.col("to_block"))
+    return keyed.join(checked_broadcast(defined), same & then).drop("__addr", "__topic", "from_block", "to_block")
+
+
 def _labelled(logs: DataFrame, catalog: DataFrame, keys: list[str]) -> DataFrame:
     lg = logs.withColumn("topic0", F.lower(F.get(F.col("topics"), 0)))
     if "address" in keys:

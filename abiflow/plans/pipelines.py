@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abiflow.operators import labels, logs as lg, registry as reg
+from abiflow.operators import labels, logs as lg, proxies, registry as reg
 from abiflow.plans import decoding, tables
 from abiflow.plans.warehouse import Warehouse
 from abiflow.session import fresh_dir, materialize
@@ -364,6 +364,30 @@ def shared_abi_event_tables(spark: SparkSession, root: str, abi_key: str, out: s
     )
 
 
+def event_tables_across_upgrades(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Chain logs to event tables, each log by the ABI that its proxy's implementation had at its block.
+
+    So an upgrade changes nothing about the logs before it.  Writes one table
+    per contract and event layout, and one of misfits; returns the decoded and
+    rejected logs per contract, implementation and signature.
+    """
+    out = out or fresh_dir(spark, "upgrades")
+    wh = Warehouse(spark, root)
+    in_force = materialize(proxies.implementations_by_block(wh.watched, wh.slot_history, wh.beacons))
+    catalog = materialize(labels.catalog_by_block(wh.watched, wh.registry, in_force))
+    plans = decoding.layout_plans(catalog)
+    known = lg.with_sender(labels.label_by_block(wh.logs, catalog), wh.transactions)
+    checked = decoding.with_reject_reason(decoding.prepare(known), plans)
+    run = tables.new_run(out)
+    staged = tables.stage(checked, f"{run}/_staged")
+    tables.write_rejects(staged, f"{run}/rejects")
+    tables.write_tables(staged, plans, f"{run}/tables")
+    tables.publish(spark, out, run)
+    return staged.groupBy("address", "implementation", "event", "signature").agg(
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("decoded"), F.count("reason").alias("rejected")
+    )
+
+
 def backfill_fetched_abis(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Decode the logs that only freshly fetched ABIs can name, and add them to the event tables.
 

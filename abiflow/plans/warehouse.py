@@ -2,7 +2,7 @@
 
 Tables are Parquet files named `{table}.parquet` under one root folder:
 chain_logs, chain_transactions, log_shards, watched_contracts, abi_registry,
-abi_updates, proxy_storage and beacon_answers.  Derived frames are built
+abi_updates, proxy_storage, proxy_slot_history and beacon_answers.  Derived frames are built
 lazily and once per Warehouse, so a job composing several steps plans them
 from the same logical sub-plans.
 """
@@ -54,6 +54,10 @@ class Warehouse:
     def storage(self) -> DataFrame:
         return self.table("proxy_storage")
 
+    @cached_property
+    def slot_history(self) -> DataFrame:
+        return self.table("proxy_slot_history")
+
     @cached_property
     def beacons(self) -> DataFrame:
         return self.table("beacon_answers")
