@@ -10,7 +10,7 @@ can't change it: most texts need few steps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -200,12 +200,36 @@ def copied_documents(
     sketches = materialize(source.mapInArrow(sketch, f"id {kind}, n bigint, c1 bigint, c2 bigint, keys array<bigint>"))
     named = sketches.where("id IS NOT NULL AND n > 0")
     nodes = materialize(named.groupBy("c1", "c2").agg(F.min("id").alias("node"), F.any_value("n").alias("n"), F.any_value("keys").alias("keys")))
+    # rows of one id with different texts are one document
+    texts = named.select("id", "c1", "c2").distinct()
+    shared = texts.groupBy("id").agg(F.count("*").alias("texts")).where("texts > 1")
+    same = texts.join(shared, "id").join(nodes, ["c1", "c2"]).select("id", "node")
+
+    def gram_sets(wanted: DataFrame) -> DataFrame:
+        return source.join(wanted, F.col("id") == F.col("node")).select("node", "text").mapInArrow(sets, f"node {kind}, grams binary")
+
+    groups, _ = similar_groups(nodes, gram_sets, percent, same)
+    classes = nodes.select("c1", "c2", "node").join(groups, "node", "left").select("c1", "c2", F.coalesce("root", "node").alias("group"))
+    return sketches.select("id", "n", "c1", "c2").join(classes, ["c1", "c2"], "left").select(
+        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("group", "id")).alias("component_id")
+    )
+
+
+def similar_groups(
+    nodes: DataFrame, gram_sets: Callable[[DataFrame], DataFrame], percent: int, same: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Group sets that are linked by `percent` or more of their union, as `copied_documents` says.
+
+    `nodes` has node, n (size of its set) and keys (of its bands), and
+    `gram_sets` gives (node, grams), hashes in ascending order, for a table of
+    nodes.  `same` holds links (a, b) known beforehand.  Returns (node, root)
+    for all nodes with a link, and the sets of those that share a band.
+    """
+    kind = nodes.schema["node"].dataType.simpleString()
     banded = nodes.select("node", "n", F.explode("keys").alias("key"))
     sizes = banded.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("members")).where("members > 1")
     members = materialize(banded.join(sizes, "key"))
-    grams = materialize(
-        source.join(members.select("node").distinct(), F.col("id") == F.col("node")).select("node", "text").mapInArrow(sets, f"node {kind}, grams binary")
-    )
+    grams = materialize(gram_sets(members.select("node").distinct()))
 
     def links(tasks: DataFrame) -> DataFrame:
         """Compare the nodes that a task holds (passes = 0) with those that pass them."""
@@ -216,10 +240,8 @@ def copied_documents(
     pairs = members.where("node <> hub").select("node", "hub", F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / PASSING)).alias("part"))
     task = F.xxhash64("hub", "part").alias("task")
     near = links(pairs.select(task, F.lit(1).alias("passes"), "node").union(pairs.select(task, F.lit(0), "hub")).distinct())
-    # rows of one id with different texts are one document
-    texts = named.select("id", "c1", "c2").distinct()
-    shared = texts.groupBy("id").agg(F.count("*").alias("texts")).where("texts > 1")
-    near = near.union(texts.join(shared, "id").join(nodes, ["c1", "c2"]).select("id", "node"))
+    if same is not None:
+        near = near.union(same)
 
     groups = materialize(connected(near))
     placed = members.join(groups, "node", "left").select("key", "members", "node", "n", F.coalesce("root", "node").alias("group"))
@@ -228,12 +250,7 @@ def copied_documents(
     many = placed.where(F.col("members") > FEW).select("node", "n", "group").distinct()
     rare = _rarest_shingles(many.join(grams, "node"), kind, percent)
     near = near.union(links(_open_tasks(placed.where(F.col("members") <= FEW).select("key", "node", "n", "group").union(rare))))
-
-    groups = connected(near)
-    classes = nodes.select("c1", "c2", "node").join(groups, "node", "left").select("c1", "c2", F.coalesce("root", "node").alias("group"))
-    return sketches.select("id", "n", "c1", "c2").join(classes, ["c1", "c2"], "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("group", "id")).alias("component_id")
-    )
+    return connected(near), grams
 
 
 def _rarest_shingles(nodes: DataFrame, kind: str, percent: int) -> DataFrame:

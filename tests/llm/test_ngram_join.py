@@ -4,7 +4,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from abiflow.llm import copied_documents
 from abiflow.llm.components import connected
 from abiflow.llm.ngram_join import banding, near_duplicates, similar_documents
 
@@ -67,6 +69,40 @@ def test_rows_without_an_id_and_empty_tables(spark):
     assert similar_documents(frame.limit(0)).collect() == []
 
 
+def test_rows_that_share_an_id_have_the_links_of_their_own_text(spark):
+    a, b = "one two three four five six", "red green blue pink grey black"
+    rows = [(1, a), (1, b), (2, a), (3, b), (3, b), (4, a + " seven")]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), percent=60)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2), (1, 1, 2), (2, 1, 2), (3, 1, 2), (3, 1, 2), (4, 1, 2)]
+
+
+def test_texts_of_one_template_are_never_compared_in_full(spark, monkeypatch):
+    """Made-up letters that differ in a few long passages: compared pairs keep pace with the letters."""
+    pick = random.Random(11)
+    frame = [f"t{i}" for i in range(130)]
+
+    def letter():
+        own = [f"x{pick.randrange(10**9)}" for _ in range(60)]
+        return " ".join(frame[:70] + own + frame[70:])
+
+    compared, open_tasks = [], copied_documents._open_tasks
+
+    def counted(rows):
+        """Pairs that the tasks compare beyond each text and the first of its bands."""
+        tasks = open_tasks(rows)
+        sides = tasks.groupBy("task").agg(F.count_if(F.col("passes") == 0).alias("held"), F.count_if(F.col("passes") == 1).alias("passing"))
+        compared.append(sides.agg(F.sum(F.col("held") * F.col("passing"))).first()[0] or 0)
+        return tasks
+
+    monkeypatch.setattr(copied_documents, "_open_tasks", counted)
+    for many in (300, 1200):
+        texts = [(d, letter()) for d in range(many)]
+        texts += [(many + d, texts[d][1] + " yours") for d in range(10)]
+        found = similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+        assert {(r.doc_id, r.class_id) for r in found if r.n_links} == {(d, d % many) for d in [*range(10), *range(many, many + 10)]}
+    assert compared[1] < 20 * 1200, compared
+
+
 def test_banding_meets_the_recall():
     bands, rows = banding(0.8, 0.999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999 and bands * rows <= 64
