@@ -236,12 +236,22 @@ def similar_groups(
         ready = tasks.join(grams, "node").select("task", "passes", "node", "grams").repartition("task").sortWithinPartitions("task", "passes")
         return materialize(ready.mapInPandas(lambda frames: _compare(frames, percent), f"a {kind}, b {kind}").distinct())
 
-    # every node against the least node of each of its bands, in parts of bounded size
-    pairs = members.where("node <> hub").select("node", "hub", F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / PASSING)).alias("part"))
-    task = F.xxhash64("hub", "part").alias("task")
-    near = links(pairs.select(task, F.lit(1).alias("passes"), "node").union(pairs.select(task, F.lit(0), "hub")).distinct())
+    def against_hubs(pairs: DataFrame) -> DataFrame:
+        """Links between nodes and the least nodes of their bands, in parts of bounded size."""
+        often = pairs.groupBy("hub").agg(F.ceil(F.count("*") / PASSING).alias("parts"))
+        dealt = pairs.join(often, "hub").select("node", "hub", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+        task = F.xxhash64("hub", "part").alias("task")
+        return links(dealt.select(task, F.lit(1).alias("passes"), "node").union(dealt.select(task, F.lit(0), "hub").distinct()))
+
+    # first one band for each node, which joins most near-copies, then the bands that lead to another group
+    pairs = members.where("node <> hub").select("node", "hub").distinct()
+    near = against_hubs(pairs.groupBy("node").agg(F.min("hub").alias("hub")))
     if same is not None:
         near = near.union(same)
+    groups = materialize(connected(near))
+    roots = groups.select(F.col("node").alias("hub"), F.col("root").alias("other"))
+    apart = pairs.join(groups, "node", "left").join(roots, "hub", "left").where(F.coalesce("root", "node") != F.coalesce("other", "hub"))
+    near = near.union(against_hubs(apart.select("node", "hub")))
 
     groups = materialize(connected(near))
     placed = members.join(groups, "node", "left").select("key", "members", "node", "n", F.coalesce("root", "node").alias("group"))

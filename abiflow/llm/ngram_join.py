@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from abiflow.llm import text_arrays as ta
 from abiflow.llm.copied_documents import similar_groups
+from abiflow.operators.labels import checked_broadcast
 from abiflow.session import materialize, ship_package, table
 
 NGRAM, PERCENT, RECALL = 5, 80, 0.999
 #: Most hashes a sketch may have; more rows a band mean fewer false candidates.
 MAX_HASHES = 64
 #: Documents compared with one another in one task; larger groups are split into pairs of blocks.
-BLOCK = 512
+BLOCK = 1024
 
 _WORD = ta.alphanumeric()
 _ODD = np.random.default_rng(5).integers(1, 2**63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -112,6 +113,7 @@ def _similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links of each document within one task's block or pair of blocks."""
+    group = group.drop_duplicates("node")  # repeated rows of one id bring their set repeatedly
     node, slot = group["node"].to_numpy(), group["slot"].to_numpy()
     similar = _similar([np.frombuffer(x, np.uint64) for x in group["grams"]], percent)
     np.fill_diagonal(similar, False)
@@ -175,9 +177,10 @@ def similar_documents(
     )
 
     def gram_sets(wanted: DataFrame) -> DataFrame:
-        texts = source.join(wanted.join(nodes.select("node", "first"), "node"), F.col("id") == F.col("first")).select("node", "text")
+        sought = wanted.join(nodes.select("node", "first"), "node")
+        texts = source.join(checked_broadcast(sought), F.col("id") == F.col("first")).select("node", "text")
         found = texts.mapInArrow(sets, "node string, c1 bigint, c2 bigint, grams binary")
-        return found.where(F.col("node") == name).select("node", "grams").dropDuplicates(["node"])
+        return found.where(F.col("node") == name).select("node", "grams")
 
     roots, grams = similar_groups(nodes.select("node", "n", "keys"), gram_sets, percent)
     classes = materialize(roots.union(roots.select("root", "root").distinct()).join(nodes.select("node", "first", "copies"), "node"))
