@@ -88,17 +88,31 @@ def duplicate_logs(logs: DataFrame) -> DataFrame:
     )
 
 
+def context_key() -> Column:
+    """What orders the logs of a transaction: the least one gives its block time and sender.
+
+    Logs at the same (block_number, log_index) are ordered by time, then by
+    sender, nulls last, so the choice never depends on row order.
+    """
+    return F.struct(
+        "block_number",
+        "log_index",
+        F.col("block_timestamp").isNull().alias("undated"),
+        "block_timestamp",
+        F.col("msg_sender").isNull().alias("unsent"),
+        F.lower("msg_sender").alias("msg_sender"),
+    )
+
+
 def first_log_context(logs: DataFrame) -> DataFrame:
     """One row per lower-cased transaction: block time and sender from its log
-    with the lowest (block_number, log_index); ties break on the values, so
-    the choice never depends on row order."""
-    key = F.struct("block_number", "log_index", "block_timestamp", "msg_sender")
+    with the lowest (block_number, log_index), as `context_key` orders them."""
     return logs.groupBy(F.lower("transaction_hash").alias("transactionHash")).agg(
-        F.min(key).alias("k")
+        F.min(context_key()).alias("k")
     ).select(
         "transactionHash",
-        F.col("k.block_timestamp").alias("block_timestamp"),
-        F.lower(F.col("k.msg_sender")).alias("msg_sender"),
+        "k.block_timestamp",
+        "k.msg_sender",
         F.unix_seconds(F.col("k.block_timestamp")).alias("block_timestamp_unix"),
     )
 

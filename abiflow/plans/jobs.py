@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abiflow.functions.checksum import checksum_address
-from abiflow.operators import addresses, catalog as cat
+from abiflow.operators import addresses, catalog as cat, flows
 from abiflow.operators import labels, logs as lg, proxies, registry as reg, suggestions, tokens
 from abiflow.plans import decoding
 from abiflow.plans.warehouse import Warehouse
@@ -603,6 +603,11 @@ def top_token_holders(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return tokens.top_holders(tokens.balances(_ledger(Warehouse(spark, root))), k)
 
 
+def trace_token_flow(spark: SparkSession, root: str, sources: list[str]) -> DataFrame:
+    """Every wallet that tokens of the `sources`, such as a thief's wallets, can have reached."""
+    return flows.trace_flow(_ledger(Warehouse(spark, root)), sources)
+
+
 def approval_state(spark: SparkSession, root: str) -> DataFrame:
     d = Warehouse(spark, root).decoded(APPROVAL, "110", with_sender=False, checksum=False)
     if d is None:

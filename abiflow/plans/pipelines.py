@@ -138,15 +138,19 @@ def merge_log_exports(spark: SparkSession, path: str, root: str, out: str | None
     return spark.read.schema(merged.schema).parquet(f"{out}/logs")
 
 
-def tx_context_conflicts(spark: SparkSession, path: str) -> DataFrame:
-    logs = typed_shard_logs(spark, path)
-    return logs.groupBy("transaction_hash").agg(
-        F.sort_array(F.collect_set("msg_sender")).alias("senders"),
-        F.countDistinct("block_timestamp").alias("times"),
-        F.min(F.struct("block_number", "log_index", "msg_sender")).alias("k"),
-    ).where((F.size("senders") > 1) | (F.col("times") > 1)).select(
-        "transaction_hash", "senders", "times", F.col("k.msg_sender").alias("chosen_sender")
+def tx_context_conflicts(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Transactions whose export lines disagree on sender or time, and the sender that their context keeps.
+
+    The context comes from known events only, so a transaction without one has no chosen sender.
+    """
+    logs = label_shard_logs(spark, path, root)
+    conflicts = logs.groupBy("transaction_hash").agg(
+        F.sort_array(F.collect_set("msg_sender")).alias("senders"), F.countDistinct("block_timestamp").alias("times")
+    ).where((F.size("senders") > 1) | (F.col("times") > 1))
+    chosen = lg.first_log_context(logs.where(F.col("event") != labels.UNKNOWN)).select(
+        F.col("transactionHash").alias("transaction_hash"), F.col("msg_sender").alias("chosen_sender")
     )
+    return conflicts.join(chosen, "transaction_hash", "left")
 
 
 # ----------------------------------------------------------------- stage one
@@ -235,17 +239,9 @@ def join_tx_context(spark: SparkSession, path: str, root: str) -> DataFrame:
     preprocess_logs(spark, path, root, out)
     wh = Warehouse(spark, root)
     known = known_labelled(spark, f"{out}/labelled_csv")
-    ctx = lg.first_log_context(known)
     fitting = relabel(wh, known, wh.plans).where(F.col("reason").isNull())
-    j = fitting.join(ctx, F.lower(fitting["transaction_hash"]) == ctx["transactionHash"], "inner")
-    return j.select(
-        "transactionHash",
-        F.col("log_index").alias("logIndex"),
-        "event",
-        ctx["block_timestamp"],
-        ctx["msg_sender"],
-        ctx["block_timestamp_unix"],
-    )
+    logs = fitting.select(F.lower("transaction_hash").alias("transactionHash"), F.col("log_index").alias("logIndex"), "event")
+    return logs.join(lg.first_log_context(known), "transactionHash")
 
 
 # ----------------------------------------------------------------- stage two
