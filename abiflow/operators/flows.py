@@ -46,14 +46,17 @@ def trace_flow(ledger: DataFrame, sources: list[str]) -> DataFrame:
     chain has hops.  Few wallets are broadcast, and many are joined by shuffle.
     """
     given = sorted({s.lower() for s in sources})
-    transfers = materialize(
-        ledger.where("value <> '0'").select(
+    # amounts are long expressions over payload words; a filter on stored columns keeps them out of its condition
+    moved = materialize(
+        ledger.select(
             "token",
             F.lower("from").alias("from"),
             F.lower("to").alias("wallet"),
             F.struct("block_number", "log_index", "transaction_hash", F.lower("from").alias("from")).alias("at"),
-        ).where(~F.col("wallet").isin(given))
+            (F.col("value") != "0").alias("counts"),
+        )
     )
+    transfers = moved.where(F.col("counts") & ~F.col("wallet").isin(given)).drop("counts")
     new = reached = materialize(_first(transfers.where(F.col("from").isin(given))))
     passed_on = transfers.where(~F.col("from").isin(given))
     while new.limit(1).count():
