@@ -93,3 +93,19 @@ def test_the_sender_joins_after_the_label_filter(spark, sf001):
     plan = wh.labelled(with_sender=True).where("event = 'Transfer'")._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line]
     assert len(joins) == 2 and "__tx" in joins[0] and "__addr" in joins[1]
+
+
+def test_the_logs_of_a_table_are_staged_together(spark, tmp_path):
+    """Made-up logs of 200 tables that share a layout, from several tasks."""
+    rows = spark.range(0, 8000, 1, 8).select(
+        F.lit("layout").alias("layout"), F.concat(F.lit("t"), F.col("id") % 200).alias("table_name"), F.sha2(F.col("id").cast("string"), 512).alias("data")
+    )
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "300000")
+    try:
+        staged = tables.stage(rows, str(tmp_path / "staged"))
+    finally:
+        spark.conf.set(size, before)
+    places = staged.select("table_name", F.col("_metadata.file_path").alias("file")).distinct()
+    assert staged.count() == 8000 and places.count() == 200
