@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -27,24 +28,49 @@ END_ID = 0
 
 #: Words whose ids a task remembers (about 60 MB), and the longest of them.
 _CACHED_WORDS, _CACHED_LENGTH = 400_000, 48
+#: Letters that have one code point in every normal form that composes them, and marks that never join a contraction.
+_LETTERS = "".join(c for c in map(chr, range(0x41, 0x100)) if c.isalpha() and c not in "ªµº")
+_MARKS = "!\"#$%&()*+,-./:;=?@[]^_`{}~"
+_PLAIN = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
 
 
 class WordTokenizer:
     """Token ids as little-endian uint32 bytes, with a cache of frequent words.
 
-    For tokenizers that never join text across a space or a line break.
+    For tokenizers that never join text across a space or a line break.  Most
+    new words are letters, perhaps with marks after them.  If the tokenizer
+    keeps letters together and apart from marks, its model gets such words
+    directly, which takes a fraction of the time of its whole way.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self._encode = Tokenizer.from_file(path).encode
+        tokenizer = Tokenizer.from_file(path)
+        self._encode, self._model = tokenizer.encode, tokenizer.model
+        self._letters = self._plain_letters(tokenizer)
         self.forget()
 
+    @staticmethod
+    def _plain_letters(tokenizer) -> dict[int, str]:
+        """What the model gets for each letter, or nothing if that depends on the letters beside it."""
+
+        def pieces(text: str) -> list[str]:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]
+
+        letters = {ord(c): "".join(pieces(c)) for c in _LETTERS}
+        for word in (_LETTERS, _LETTERS[::-1], _LETTERS[::3] + _LETTERS[1::3]):
+            for marks in ("", *_MARKS, _MARKS):
+                if pieces(word + marks) != [word.translate(letters), *pieces(marks)]:
+                    return {}
+        return letters
+
     def forget(self) -> None:
         """Free the cache: workers outlive their tasks."""
         self._known: dict[str, bytes] = {"": b""}
+        self._tails: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
@@ -55,18 +81,43 @@ class WordTokenizer:
                 self.forget()
                 known = self._known
                 new = [word for word in set(words) if word]
-            found = self._encode("\n".join(new), add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            begins = np.cumsum([0, *(len(word) + 1 for word in new)])
-            cuts = (4 * np.searchsorted([start for start, _ in found.offsets], begins)).tolist()
-            for word, low, high in zip(new, cuts, cuts[1:]):
-                known[word] = ids[low:high]
+            others = self._learn_plain(new) if self._letters else new
+            if others:
+                self._learn(others)
         ids = b"".join(map(known.__getitem__, words))
         for word in new:
             if len(word) > _CACHED_LENGTH:
                 del known[word]
         return ids
 
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of any words to the cache."""
+        found = self._encode("\n".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        begins = np.cumsum([0, *(len(word) + 1 for word in words)])
+        cuts = (4 * np.searchsorted([start for start, _ in found.offsets], begins)).tolist()
+        for word, low, high in zip(words, cuts, cuts[1:]):
+            self._known[word] = ids[low:high]
+
+    def _learn_plain(self, words: list[str]) -> list[str]:
+        """Add the ids of words of letters, with or without marks after them, to the cache; return the others."""
+        known, tails, letters, tokenize, others = self._known, self._tails, self._letters, self._model.tokenize, []
+        for word in words:
+            plain = _PLAIN.fullmatch(word)
+            if plain is None:
+                others.append(word)
+                continue
+            stem, marks = plain.groups()
+            ids = known.get(stem) if marks else None
+            if ids is None:
+                ids = np.array([token.id for token in tokenize(stem.translate(letters))], "<u4").tobytes()
+            if marks:
+                if marks not in tails:
+                    tails[marks] = np.array(self._encode(marks, add_special_tokens=False).ids, "<u4").tobytes()
+                ids += tails[marks]
+            known[word] = ids
+        return others
+
 
 _tokenizers: dict[str, WordTokenizer] = {}
 

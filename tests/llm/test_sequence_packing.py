@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from abiflow.llm.sequence_packing import best_fit, packed_sequences, training_sequences
+from abiflow.llm.sequence_packing import TOKENIZER, WordTokenizer, best_fit, packed_sequences, training_sequences
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +47,15 @@ def test_odd_texts(spark, encode):
     assert packed_sequences(frame.limit(0)).collect() == []
 
 
+def test_words_of_letters_go_to_the_model_directly(encode):
+    words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    whole, passed = words._encode, []
+    words._encode = lambda text, **how: passed.append(text) or whole(text, **how)
+    for text in ("Straße ÉTÉ, señor... Ünlü!! plain Words", "Words, plain... ªb µ don't we'd it's, a1b x's ,x e\u0301t ŸÿÞ \xadà İi ΣΑΣ"):
+        assert words(text) == np.array(encode(text)[:-1], "<u4").tobytes()
+    assert not any(word in " ".join(passed) for word in ("Straße", "señor", "plain", "Words"))
+
+
 def test_rounds_come_close_to_the_fewest_sequences(spark, encode):
     pick = random.Random(1)
     documents = [(i, "a " * min(255, int(pick.expovariate(1 / 60)))) for i in range(4000)]
