@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abiflow.llm import text_arrays as ta
-from abiflow.llm.components import connected
+from abiflow.llm.components import connected, joined
+from abiflow.operators.labels import checked_broadcast
 from abiflow.session import materialize, ship_package, table
 
 SHINGLE, PERCENT = 4, 80
@@ -233,7 +234,8 @@ def similar_groups(
 
     def links(tasks: DataFrame) -> DataFrame:
         """Compare the nodes that a task holds (passes = 0) with those that pass them."""
-        ready = tasks.join(grams, "node").select("task", "passes", "node", "grams").repartition("task").sortWithinPartitions("task", "passes")
+        # the sets are the bulk, so only those that are compared get shuffled, unless the tasks are many
+        ready = grams.join(checked_broadcast(materialize(tasks)), "node").select("task", "passes", "node", "grams").repartition("task").sortWithinPartitions("task", "passes")
         return materialize(ready.mapInPandas(lambda frames: _compare(frames, percent), f"a {kind}, b {kind}").distinct())
 
     def against_hubs(pairs: DataFrame) -> DataFrame:
@@ -248,19 +250,18 @@ def similar_groups(
     near = against_hubs(pairs.groupBy("node").agg(F.min("hub").alias("hub")))
     if same is not None:
         near = near.union(same)
-    groups = materialize(connected(near))
+    groups = connected(near)
     roots = groups.select(F.col("node").alias("hub"), F.col("root").alias("other"))
     apart = pairs.join(groups, "node", "left").join(roots, "hub", "left").where(F.coalesce("root", "node") != F.coalesce("other", "hub"))
-    near = near.union(against_hubs(apart.select("node", "hub")))
 
-    groups = materialize(connected(near))
+    groups = joined(groups, against_hubs(apart.select("node", "hub")))
     placed = members.join(groups, "node", "left").select("key", "members", "node", "n", F.coalesce("root", "node").alias("group"))
     still = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     placed = materialize(placed.join(still, "key"))
     many = placed.where(F.col("members") > FEW).select("node", "n", "group").distinct()
     rare = _rarest_shingles(many.join(grams, "node"), kind, percent)
-    near = near.union(links(_open_tasks(placed.where(F.col("members") <= FEW).select("key", "node", "n", "group").union(rare))))
-    return connected(near), grams
+    more = links(_open_tasks(placed.where(F.col("members") <= FEW).select("key", "node", "n", "group").union(rare)))
+    return joined(groups, more), grams
 
 
 def _rarest_shingles(nodes: DataFrame, kind: str, percent: int) -> DataFrame:

@@ -197,9 +197,9 @@ def similar_documents(
         if held is not None and len(held):
             yield _links(held, percent)
 
-    placed = classes.join(whole, "root").withColumn("slot", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    placed = materialize(classes.join(whole, "root").withColumn("slot", F.pmod(F.xxhash64("node"), "parts").cast("int")))
     tasks = (
-        placed.join(grams, "node")
+        grams.join(checked_broadcast(placed), "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("root", F.least("slot", "other").alias("low"), F.greatest("slot", "other").alias("high"), "slot", "node", "copies", "grams")
         .repartition("root", "low", "high")

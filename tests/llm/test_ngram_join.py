@@ -6,8 +6,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from abiflow.llm import copied_documents
-from abiflow.llm.components import connected
+from abiflow.llm import components, copied_documents
+from abiflow.llm.components import connected, joined
 from abiflow.llm.ngram_join import banding, near_duplicates, similar_documents
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -112,3 +112,12 @@ def test_connected_on_a_long_path(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 99), (99, 98), (7, 7)]
     found = dict(map(tuple, connected(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert found == {**{i: 0 for i in range(1, 41)}, 99: 98, 100: 98}
+
+
+def test_finished_groups_are_not_connected_again(spark, monkeypatch):
+    rounds, step = [], components._to_least
+    monkeypatch.setattr(components, "_to_least", lambda edges: rounds.append(1) or step(edges))
+    groups = connected(spark.createDataFrame([(1, 2), (1, 3), (7, 8), (10, 11)], "a long, b long"))
+    links = spark.createDataFrame([(3, 2), (11, 8), (20, 21)], "a long, b long")
+    assert dict(map(tuple, joined(groups, links).collect())) == {2: 1, 3: 1, 8: 7, 10: 7, 11: 7, 21: 20}
+    assert not rounds
